@@ -70,15 +70,19 @@ def member_type_name(c: Column | str) -> Column:
     )
 
 
+def shortest_text(x: float | None) -> str | None:
+    """Shortest round-trip decimal text of a double, positional, no trailing '.0'."""
+    if x is None:
+        return None
+    if np.isnan(x):
+        return "NaN"
+    if np.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    return np.format_float_positional(float(x), unique=True, trim="-")
+
+
 def _shortest_positional(values: pd.Series) -> pd.Series:
-    def one(x):
-        if x is None or pd.isna(x):
-            return "NaN" if x is not None and isinstance(x, float) and np.isnan(x) else None
-        if np.isinf(x):
-            return "Infinity" if x > 0 else "-Infinity"
-        return np.format_float_positional(x, unique=True, trim="-")
-
-    return values.map(one)
+    return values.map(lambda x: None if x is None else shortest_text(x))
 
 
 @F.pandas_udf(T.StringType())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapextract.functions.text import double_text, escape_attribute, format_fixed7, format_timestamp
+from mapextract.functions.text import double_text, escape_attribute, format_fixed7, format_timestamp, shortest_text
 
 GENERATOR = "mapextract"
 
@@ -144,3 +144,9 @@ def bounds_xml(minlon: Column, minlat: Column, maxlon: Column, maxlat: Column) -
             attr("maxlon", double_text(maxlon), escape=False),
         ],
     )
+
+
+def bounds_text(box) -> str:
+    """The bounds line of one box known on the driver, same text as ``bounds_xml``."""
+    values = [("minlat", box.minlat), ("minlon", box.minlon), ("maxlat", box.maxlat), ("maxlon", box.maxlon)]
+    return "<bounds " + " ".join(f'{k}="{shortest_text(v)}"' for k, v in values) + "/>"

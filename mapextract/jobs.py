@@ -365,3 +365,75 @@ def materialize_ways(spark: SparkSession, path: str, out: str | None = None) ->
 
 def materialize_relations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return storage.materialize(_t(spark, path), "relation", out or scratch_path(spark, "relations"))
+
+
+# --- raw map files ------------------------------------------------------------------
+
+def _parsed(spark: SparkSession, path: str):
+    from mapextract.sources.osm_xml import parse_map_files
+    from mapextract.sources.tables import read_map_files
+
+    return parse_map_files(read_map_files(spark, path))
+
+
+def import_map_files_nodes(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.osm_xml import imported_nodes
+
+    return imported_nodes(_parsed(spark, path))
+
+
+def import_map_files_way_nodes(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.osm_xml import imported_way_nodes
+
+    return imported_way_nodes(_parsed(spark, path))
+
+
+def import_map_files_members(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.osm_xml import imported_members
+
+    return imported_members(_parsed(spark, path))
+
+
+def import_map_files_tags(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.osm_xml import imported_tags
+
+    return imported_tags(_parsed(spark, path))
+
+
+def import_map_files(spark: SparkSession, path: str, out: str | None = None):
+    """Import all well-formed map files into the ten tables under ``out``; returns them."""
+    from mapextract.sources.osm_xml import imported_tables
+    from mapextract.sources.tables import table_path
+
+    out = out or scratch_path(spark, "imported")
+    for name, df in imported_tables(_parsed(spark, path)).items():
+        df.write.mode("overwrite").parquet(table_path(out, name))
+    return scan_tables(spark, out)
+
+
+def quarantine_map_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Copy malformed files (with their content) to ``out``; returns (file_id, path, reason)."""
+    from mapextract.sources.osm_xml import quarantine
+    from mapextract.sources.tables import read_map_files
+
+    files = read_map_files(spark, path)
+    bad = quarantine(files)
+    out = out or scratch_path(spark, "quarantine")
+    files.join(bad.select("file_id", "reason"), "file_id").write.mode("overwrite").parquet(out)
+    return bad
+
+
+def merge_imported_nodes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Upsert imported nodes into the node table, written as a new version at ``out``."""
+    from mapextract.sources.osm_xml import imported_nodes, merge_nodes
+
+    merged = merge_nodes(_t(spark, path).nodes, imported_nodes(_parsed(spark, path)))
+    out = out or scratch_path(spark, "merged-nodes")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
+
+
+def xml_roundtrip(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.plans.roundtrip import xml_roundtrip as _roundtrip
+
+    return _roundtrip(_t(spark, path))

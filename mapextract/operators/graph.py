@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapextract.sources.storage import ensure_checkpoint_dir
+from mapextract.sources.storage import cut_lineage
 from mapextract.sources.tables import MapTables
 
 MAX_ROUNDS = 10_000
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_cut = cut_lineage
 
 
 def relation_edges(t: MapTables) -> DataFrame:

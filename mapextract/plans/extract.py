@@ -10,6 +10,7 @@ from mapextract.functions.geo import BBox, SAMPLE_BOX, as_bbox, in_box
 from mapextract.operators.closure import ExtractSets, expand
 from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
 from mapextract.schema import NODE_COLUMNS, RELATION_COLUMNS, WAY_COLUMNS
+from mapextract.sources.storage import cut_lineage
 from mapextract.sources.tables import MapTables
 
 # Document sections, in output order.
@@ -21,8 +22,11 @@ def box_seed(t: MapTables, box: BBox) -> DataFrame:
     return t.nodes.where(F.col("visible") & in_box(box)).select("id", "changeset_id")
 
 
-def extract_sets(t: MapTables, box: BBox | tuple = SAMPLE_BOX, profile: str = "modular") -> ExtractSets:
-    return expand(t, box_seed(t, as_bbox(box)), [], profile)
+def extract_sets(t: MapTables, box: BBox | tuple = SAMPLE_BOX, profile: str = "modular",
+                 materialize: bool = True) -> ExtractSets:
+    """The id sets of one box. With ``materialize`` each set is computed once and
+    stored, so its many uses reuse it and small sets are broadcast."""
+    return expand(t, box_seed(t, as_bbox(box)), [], profile, cut_lineage if materialize else (lambda df: df))
 
 
 def extract_entities(sets: ExtractSets, t: MapTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -57,18 +61,10 @@ def render_lines(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> Dat
 
 def framing_lines(spark: SparkSession, box: BBox, generator: str = xml.GENERATOR) -> DataFrame:
     """Header, bounds and footer rows for one box."""
-    rows = spark.createDataFrame(
-        [(box.minlon, box.minlat, box.maxlon, box.maxlat)], "minlon DOUBLE, minlat DOUBLE, maxlon DOUBLE, maxlat DOUBLE"
+    return spark.createDataFrame(
+        [(HEADER, 0, xml.header_line(generator)), (BOUNDS, 0, xml.bounds_text(box)), (FOOTER, 0, xml.FOOTER)],
+        "section INT, id BIGINT, line STRING",
     )
-    bounds = rows.select(
-        F.lit(BOUNDS).alias("section"),
-        F.lit(0).cast("bigint").alias("id"),
-        xml.bounds_xml(F.col("minlon"), F.col("minlat"), F.col("maxlon"), F.col("maxlat")).alias("line"),
-    )
-    fixed = spark.createDataFrame(
-        [(HEADER, 0, xml.header_line(generator)), (FOOTER, 0, xml.FOOTER)], "section INT, id BIGINT, line STRING"
-    )
-    return fixed.unionByName(bounds)
 
 
 def map_extract(t: MapTables, box=SAMPLE_BOX, profile: str = "modular", generator: str = xml.GENERATOR) -> DataFrame:

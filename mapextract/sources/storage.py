@@ -39,3 +39,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job's written output under the shared folder."""
     return f"{checkpoint_root(spark)}/mapextract/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    The copy has a short lineage (a lost executor re-reads it rather than
+    recomputing the plan) and carries its real size, which lets the planner
+    broadcast it when it is small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

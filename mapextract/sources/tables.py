@@ -90,11 +90,18 @@ def read_table(spark: SparkSession, path: str, name: str, ddl: str, required: li
 
 
 def scan_tables(spark: SparkSession, path: str, check_columns: bool = True) -> MapTables:
-    """Read the ten map tables under ``path`` (each ``<name>.parquet``)."""
-    tables = {
-        name: read_table(spark, path, name, ddl, REQUIRED_COLUMNS[name] if check_columns else None)
-        for name, ddl in TABLE_DDL.items()
-    }
+    """Read the ten map tables under ``path`` (each ``<name>.parquet``).
+
+    The ten footer checks are independent driver-side reads and run in parallel.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        name, ddl = item
+        return name, read_table(spark, path, name, ddl, REQUIRED_COLUMNS[name] if check_columns else None)
+
+    with ThreadPoolExecutor(max_workers=len(TABLE_DDL)) as pool:
+        tables = dict(pool.map(one, TABLE_DDL.items()))
     return MapTables(**tables)
 
 
