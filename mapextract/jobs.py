@@ -437,3 +437,27 @@ def xml_roundtrip(spark: SparkSession, path: str) -> DataFrame:
     from mapextract.plans.roundtrip import xml_roundtrip as _roundtrip
 
     return _roundtrip(_t(spark, path))
+
+
+def sql_functions(spark: SparkSession, path: str) -> DataFrame:
+    """Register the SQL surface over the tables and answer the sample box through SQL."""
+    from mapextract.plans.sql import node_lines_in_box_sql, register_sql_functions
+
+    register_sql_functions(spark, _t(spark, path))
+    return node_lines_in_box_sql(spark)
+
+
+def validate_tables(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    return quality.validate_tables(_t(spark, path), quarantine or scratch_path(spark, "table-quarantine"))
+
+
+def ways_crossing_box(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
+    from mapextract.operators.crossing import ways_crossing_box as _crossing
+
+    return _crossing(_t(spark, path), box)
+
+
+def call_latency_model(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.plans.model import call_latency_model as _model
+
+    return _model(_t(spark, path), read_api_calls(spark, path))

@@ -149,3 +149,71 @@ def tag_value_variants(t: MapTables) -> DataFrame:
         .where(F.size("variants") > 1)
         .select("k", "normal", "variants", F.col("rows").cast("bigint"))
     )
+
+
+# Key columns per table for the duplicate_key check.
+TABLE_KEYS = {
+    "current_nodes": ["id"],
+    "current_ways": ["id"],
+    "current_relations": ["id"],
+    "changesets": ["id"],
+    "users": ["id"],
+    "current_node_tags": ["node_id", "k"],
+    "current_way_tags": ["way_id", "k"],
+    "current_relation_tags": ["relation_id", "k"],
+    "current_way_nodes": ["way_id", "sequence_id"],
+    "current_relation_members": ["relation_id", "sequence_id"],
+}
+
+
+def table_checks(t: MapTables) -> dict[tuple[str, str], DataFrame]:
+    """Offending rows per (table, check). Duplicate checks return one row per group
+    with ``extra`` = rows beyond the first; other checks return the rows themselves."""
+    out: dict[tuple[str, str], DataFrame] = {}
+    for name, df in t.items():
+        cols = df.columns
+        out[(name, "duplicate_row")] = (
+            df.groupBy(*cols).agg((F.count("*") - 1).alias("extra")).where(F.col("extra") > 0)
+        )
+        keys = TABLE_KEYS[name]
+        out[(name, "duplicate_key")] = (
+            df.distinct().groupBy(*keys).agg((F.count("*") - 1).alias("extra")).where(F.col("extra") > 0)
+        )
+    for name, key, kind, _ in CHILD_TABLES:
+        heads = _headers(t, kind).select(F.col("id").alias(key))
+        out[(name, "missing_parent")] = getattr(t, name).join(heads, key, "left_anti")
+    changeset_ids = t.changesets.select(F.col("id").alias("changeset_id"))
+    for name in ("current_nodes", "current_ways", "current_relations"):
+        out[(name, "missing_changeset")] = getattr(t, name).join(changeset_ids, "changeset_id", "left_anti")
+    out[("changesets", "missing_user")] = t.changesets.join(
+        t.users.select(F.col("id").alias("user_id")), "user_id", "left_anti"
+    )
+    out[("current_way_nodes", "dangling_ref")] = t.way_nodes.join(
+        t.nodes.select(F.col("id").alias("node_id")), "node_id", "left_anti"
+    )
+    out[("current_relation_members", "dangling_ref")] = t.members.join(
+        member_targets(t).select("member_type", "member_id"), ["member_type", "member_id"], "left_anti"
+    )
+    return out
+
+
+def validate_tables(t: MapTables, quarantine: str | None = None) -> DataFrame:
+    """(tbl, check, n): offending rows per table and check, zeros included.
+
+    With ``quarantine``, each check's offending rows are also written to
+    ``<quarantine>/<tbl>/<check>``.
+    """
+    parts = []
+    for (name, check), bad in table_checks(t).items():
+        if quarantine:
+            bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{name}/{check}")
+        n = F.sum("extra") if "extra" in bad.columns else F.count("*")
+        parts.append(
+            bad.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("n")).select(
+                F.lit(name).alias("tbl"), F.lit(check).alias("check"), "n"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
