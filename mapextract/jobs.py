@@ -461,3 +461,45 @@ def call_latency_model(spark: SparkSession, path: str) -> DataFrame:
     from mapextract.plans.model import call_latency_model as _model
 
     return _model(_t(spark, path), read_api_calls(spark, path))
+
+
+# --- streams ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def dedupe_calls_stream(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.tables import table_path
+    from mapextract.streaming.calls import dedupe_calls_stream as _run
+
+    return _run(spark, table_path(path, "api_calls") + "*", *_stream_dirs(spark, "dedupe-calls"))
+
+
+def call_rate_windows(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.tables import table_path
+    from mapextract.streaming.calls import call_rate_windows as _run
+
+    return _run(spark, table_path(path, "api_calls") + "*", *_stream_dirs(spark, "call-rates"))
+
+
+def hot_cells_stream(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.tables import table_path
+    from mapextract.streaming.calls import hot_cells_stream as _run
+
+    return _run(spark, table_path(path, "api_calls") + "*", *_stream_dirs(spark, "hot-cells"))
+
+
+def map_extract_stream(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.tables import table_path
+    from mapextract.streaming.calls import map_extract_stream as _run
+
+    return _run(spark, path, table_path(path, "api_calls") + "*", *_stream_dirs(spark, "map-stream"))
+
+
+def layout_stream(spark: SparkSession, path: str) -> DataFrame:
+    from mapextract.sources.tables import table_path
+    from mapextract.streaming.calls import layout_stream as _run
+
+    return _run(spark, table_path(path, "current_nodes") + "*", *_stream_dirs(spark, "layout-stream"))
