@@ -151,3 +151,10 @@ def lookup(kind: str, t: MapTables, ids: DataFrame | None = None) -> DataFrame:
     if kind == "relation":
         return assemble_relations(t, ids).select(*RELATION_COLUMNS)
     raise ValueError(f"unknown kind {kind!r}")
+
+
+# Reference SQL (DuckDB): each changeset with its author when the user is public.
+CHANGESET_AUTHORS_SQL = """
+SELECT c.id AS changeset_id, u.display_name AS "user", u.id AS uid
+FROM changesets c LEFT JOIN users u ON u.id = c.user_id AND u.data_public
+"""

@@ -58,3 +58,29 @@ def way_geometry(t: MapTables) -> DataFrame:
     """One row per way-node row with the node's position in degrees (null when missing)."""
     pos = t.nodes.select(F.col("id").alias("node_id"), decode("latitude").alias("lat"), decode("longitude").alias("lon"))
     return t.way_nodes.join(pos, "node_id", "left").select("way_id", "sequence_id", "node_id", "lat", "lon")
+
+
+# Reference SQL (DuckDB) stating what the index queries return.
+WAYS_OF_NODES_SQL = """
+SELECT node_id, list(DISTINCT way_id ORDER BY way_id) AS way_ids
+FROM current_way_nodes GROUP BY node_id
+"""
+
+RELATIONS_OF_MEMBERS_SQL = """
+SELECT member_type, member_id, list(DISTINCT relation_id ORDER BY relation_id) AS relation_ids
+FROM current_relation_members GROUP BY member_type, member_id
+"""
+
+PARENT_RELATIONS_SQL = """
+SELECT DISTINCT member_id AS relation_id, relation_id AS parent_id
+FROM current_relation_members WHERE member_type = 'Relation'
+"""
+
+COLLECT_WAY_NODES_SQL = """
+SELECT way_id, list(node_id ORDER BY sequence_id) AS nodes FROM current_way_nodes GROUP BY way_id
+"""
+
+WAY_GEOMETRY_SQL = """
+SELECT w.way_id, w.sequence_id, w.node_id, n.latitude / 1e7 AS lat, n.longitude / 1e7 AS lon
+FROM current_way_nodes w LEFT JOIN current_nodes n ON n.id = w.node_id
+"""

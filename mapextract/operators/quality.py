@@ -217,3 +217,38 @@ def validate_tables(t: MapTables, quarantine: str | None = None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the integrity checks.
+ORPHAN_CHILDREN_SQL = """
+SELECT 'current_node_tags' AS tbl, node_id AS parent_id, count(*) AS "rows" FROM current_node_tags
+  WHERE node_id NOT IN (SELECT id FROM current_nodes) GROUP BY node_id
+UNION ALL
+SELECT 'current_way_tags', way_id, count(*) FROM current_way_tags
+  WHERE way_id NOT IN (SELECT id FROM current_ways) GROUP BY way_id
+UNION ALL
+SELECT 'current_way_nodes', way_id, count(*) FROM current_way_nodes
+  WHERE way_id NOT IN (SELECT id FROM current_ways) GROUP BY way_id
+UNION ALL
+SELECT 'current_relation_tags', relation_id, count(*) FROM current_relation_tags
+  WHERE relation_id NOT IN (SELECT id FROM current_relations) GROUP BY relation_id
+UNION ALL
+SELECT 'current_relation_members', relation_id, count(*) FROM current_relation_members
+  WHERE relation_id NOT IN (SELECT id FROM current_relations) GROUP BY relation_id
+"""
+
+RELATION_MEMBER_STATUS_SQL = """
+WITH targets AS (
+  SELECT 'Node' AS t, id, visible FROM current_nodes
+  UNION ALL SELECT 'Way', id, visible FROM current_ways
+  UNION ALL SELECT 'Relation', id, visible FROM current_relations
+)
+SELECT DISTINCT m.relation_id, m.sequence_id, m.member_type, m.member_id,
+  CASE WHEN x.visible IS NULL THEN 'missing' WHEN NOT x.visible THEN 'deleted' ELSE 'ok' END AS status
+FROM current_relation_members m LEFT JOIN targets x ON x.t = m.member_type AND x.id = m.member_id
+"""
+
+DUPLICATE_POSITIONS_SQL = """
+SELECT latitude, longitude, count(*) AS n, list(id ORDER BY id) AS node_ids
+FROM current_nodes WHERE visible GROUP BY latitude, longitude HAVING count(*) >= 2
+"""

@@ -210,3 +210,41 @@ def way_lengths(t: MapTables) -> DataFrame:
             F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the statistics.
+USER_CONTRIBUTIONS_SQL = """
+WITH e AS (
+  SELECT 'node' AS kind, changeset_id FROM current_nodes
+  UNION ALL SELECT 'way', changeset_id FROM current_ways
+  UNION ALL SELECT 'relation', changeset_id FROM current_relations
+)
+SELECT u.id AS uid, u.display_name AS "user",
+  count(*) FILTER (WHERE kind = 'node') AS nodes,
+  count(*) FILTER (WHERE kind = 'way') AS ways,
+  count(*) FILTER (WHERE kind = 'relation') AS relations,
+  count(DISTINCT e.changeset_id) AS changesets
+FROM e JOIN changesets c ON c.id = e.changeset_id JOIN users u ON u.id = c.user_id AND u.data_public
+GROUP BY u.id, u.display_name
+"""
+
+TAG_KEY_STATS_SQL = """
+WITH t AS (
+  SELECT DISTINCT 'node' AS kind, node_id AS id, k, v FROM current_node_tags
+  UNION ALL SELECT DISTINCT 'way', way_id, k, v FROM current_way_tags
+  UNION ALL SELECT DISTINCT 'relation', relation_id, k, v FROM current_relation_tags
+)
+SELECT kind, k, count(DISTINCT id) AS entities, count(DISTINCT v) AS n_values FROM t GROUP BY kind, k
+"""
+
+CHANGESETS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS changesets,
+  sum(num_changes) AS changes, count(DISTINCT user_id) AS users
+FROM changesets GROUP BY 1
+"""
+
+WAY_BOUNDS_SQL = """
+SELECT w.way_id, min(n.latitude) AS min_lat, max(n.latitude) AS max_lat,
+  min(n.longitude) AS min_lon, max(n.longitude) AS max_lon, count(*) AS n_points
+FROM current_way_nodes w LEFT JOIN current_nodes n ON n.id = w.node_id GROUP BY w.way_id
+"""

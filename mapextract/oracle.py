@@ -1,3 +1,26 @@
-"""DuckDB SQL stating what some queries return, over the tables registered as views."""
+"""Reference SQL for DuckDB, by query name, over the tables registered as views.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement states what its query returns; tests compare the Spark result
+with it. The statements live beside the code of their queries.
+"""
+
+from mapextract.operators import entities, indexes, quality, stats
+from mapextract.plans import calls
+
+ORACLE_SQL: dict[str, str] = {
+    "ways_of_nodes": indexes.WAYS_OF_NODES_SQL,
+    "relations_of_members": indexes.RELATIONS_OF_MEMBERS_SQL,
+    "parent_relations": indexes.PARENT_RELATIONS_SQL,
+    "collect_way_nodes": indexes.COLLECT_WAY_NODES_SQL,
+    "way_geometry": indexes.WAY_GEOMETRY_SQL,
+    "changeset_authors": entities.CHANGESET_AUTHORS_SQL,
+    "orphan_children": quality.ORPHAN_CHILDREN_SQL,
+    "relation_member_status": quality.RELATION_MEMBER_STATUS_SQL,
+    "duplicate_positions": quality.DUPLICATE_POSITIONS_SQL,
+    "user_contributions": stats.USER_CONTRIBUTIONS_SQL,
+    "tag_key_stats": stats.TAG_KEY_STATS_SQL,
+    "changesets_per_month": stats.CHANGESETS_PER_MONTH_SQL,
+    "way_bounds": stats.WAY_BOUNDS_SQL,
+    "call_status_report": calls.CALL_STATUS_REPORT_SQL,
+    "validate_map_calls": calls.VALIDATE_MAP_CALLS_SQL,
+}

@@ -101,3 +101,29 @@ def approx_latency_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p95"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) for the call-log summaries.
+CALL_STATUS_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM api_calls)
+SELECT call_type, client, status, count(*) AS calls,
+  count(*) FILTER (WHERE logged_at > requested_at + INTERVAL 10 MINUTE) AS late,
+  sum(duration_ms) AS total_ms
+FROM c GROUP BY call_type, client, status
+"""
+
+VALIDATE_MAP_CALLS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, minlon, minlat, maxlon, maxlat FROM api_calls WHERE call_type = 'map'),
+r AS (
+  SELECT call_id, CASE
+    WHEN minlon IS NULL OR minlat IS NULL OR maxlon IS NULL OR maxlat IS NULL THEN 'null_coordinate'
+    WHEN isnan(minlon) OR isnan(minlat) OR isnan(maxlon) OR isnan(maxlat) THEN 'nan_coordinate'
+    WHEN NOT (minlat BETWEEN -90 AND 90 AND maxlat BETWEEN -90 AND 90) THEN 'latitude_out_of_range'
+    WHEN NOT (minlon BETWEEN -180 AND 180 AND maxlon BETWEEN -180 AND 180) THEN 'longitude_out_of_range'
+    WHEN minlon > maxlon OR minlat > maxlat THEN 'swapped'
+    WHEN minlon = maxlon OR minlat = maxlat THEN 'zero_area'
+    ELSE 'ok' END AS reason
+  FROM c
+)
+SELECT call_id, reason, reason IN ('ok', 'swapped', 'zero_area') AS usable FROM r
+"""
