@@ -10,7 +10,7 @@ from mapextract.functions.geo import BBox, SAMPLE_BOX, as_bbox, in_box
 from mapextract.operators.closure import ExtractSets, expand
 from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
 from mapextract.schema import NODE_COLUMNS, RELATION_COLUMNS, WAY_COLUMNS
-from mapextract.sources.storage import cut_lineage
+from mapextract.sources.storage import cut_lineage, store_and_reread
 from mapextract.sources.tables import MapTables
 
 # Document sections, in output order.
@@ -26,7 +26,7 @@ def extract_sets(t: MapTables, box: BBox | tuple = SAMPLE_BOX, profile: str = "m
                  materialize: bool = True) -> ExtractSets:
     """The id sets of one box. With ``materialize`` each set is computed once and
     stored, so its many uses reuse it and small sets are broadcast."""
-    return expand(t, box_seed(t, as_bbox(box)), [], profile, cut_lineage if materialize else (lambda df: df))
+    return expand(t, box_seed(t, as_bbox(box)), [], profile, store_and_reread if materialize else (lambda df: df))
 
 
 def extract_entities(sets: ExtractSets, t: MapTables) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -50,3 +50,16 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_and_reread(df):
+    """Write ``df`` as a table under the shared folder and read it back.
+
+    Like ``cut_lineage`` this computes the plan once and shortens lineage, and
+    the re-read table carries its real size on disk, so the planner broadcasts
+    it exactly when it is small.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "ids")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
