@@ -88,9 +88,10 @@ def expand(
     """Expand the visible nodes inside each box (``seed``: keys + id + changeset_id).
 
     ``seed`` must already hold only visible nodes inside the box. ``cut`` is
-    applied to each id set as it is produced; passing a checkpointing function
-    computes each set once, cuts its lineage and gives the planner its real
-    size, so joins of the large tables against small sets are broadcast.
+    applied to the direct nodes, ways and nodes, the sets that several later
+    steps read; passing a function that stores them computes each once, cuts
+    its lineage and gives the planner its real size, so joins of the large
+    tables against small sets are broadcast.
     """
     keys = list(keys or [])
     if profile not in PROFILES:
@@ -99,29 +100,29 @@ def expand(
         changeset_ids = t.changesets.select(F.col("id").alias("changeset_id"))
         direct = cut(seed.join(changeset_ids, "changeset_id", "left_semi").select(*keys, "id"))
         ways = cut(ways_of_nodes(t, direct, keys))
-        completion = cut(nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti"))
+        completion = nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti")
         kept = completion.join(nodes_with_changeset(t), "id", "left_semi")
         nodes = cut(direct.unionByName(kept))
-        first = cut(
+        first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))
             .distinct()
         )
-        relations = cut(first.unionByName(parent_relations(t, first, keys)).distinct())
+        relations = first.unionByName(parent_relations(t, first, keys)).distinct()
     else:
         direct = cut(seed.select(*keys, "id").distinct())
         visible_ways = t.ways.where(F.col("visible")).select("id")
         visible_relations = t.relations.where(F.col("visible")).select("id")
         ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id", "left_semi"))
-        completion = cut(nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti"))
+        completion = nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti")
         kept = completion.join(t.nodes.select("id"), "id", "left_semi")
         nodes = cut(direct.unionByName(kept))
-        first = cut(
+        first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))
             .distinct()
             .join(visible_relations, "id", "left_semi")
         )
         parents = parent_relations(t, first, keys).distinct().join(visible_relations, "id", "left_semi")
-        relations = cut(first.unionByName(parents).distinct())
+        relations = first.unionByName(parents).distinct()
     return ExtractSets(keys, direct, ways, completion, nodes, first, relations, profile)

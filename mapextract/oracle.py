@@ -5,9 +5,11 @@ with it. The statements live beside the code of their queries.
 """
 
 from mapextract.operators import entities, indexes, quality, stats
-from mapextract.plans import calls
+from mapextract.plans import calls, extract_sql
 
 ORACLE_SQL: dict[str, str] = {
+    "map_extract": extract_sql.MAP_EXTRACT_SQL,
+    "map_extract_monolithic": extract_sql.MAP_EXTRACT_MONOLITHIC_SQL,
     "ways_of_nodes": indexes.WAYS_OF_NODES_SQL,
     "relations_of_members": indexes.RELATIONS_OF_MEMBERS_SQL,
     "parent_relations": indexes.PARENT_RELATIONS_SQL,

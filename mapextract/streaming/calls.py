@@ -156,11 +156,15 @@ def map_extract_stream(spark: SparkSession, tables_path: str, source: str, out:
 
 def layout_stream(spark: SparkSession, source: str, out: str, checkpoint: str, cell_size: float = 0.05) -> DataFrame:
     """Append arriving node rows to the cell-partitioned layout (file sink, exactly once)."""
-    from mapextract.plans.storage import with_cells
+    from mapextract.plans.storage import read_spatial_layout, with_layout_columns
 
     nodes = read_stream(spark, source, TABLE_DDL["current_nodes"])
     run_available(
-        with_cells(nodes, cell_size).writeStream.format("parquet").outputMode("append").partitionBy("cx", "cy")
-        .option("checkpointLocation", checkpoint).option("path", out)
+        with_layout_columns(nodes, cell_size)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("tile_x", "tile_y")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out)
     )
-    return spark.read.parquet(out).select("id", F.col("cx").cast("int"), F.col("cy").cast("int"))
+    return read_spatial_layout(spark, out, cell_size=cell_size).select("id", "cx", "cy")
