@@ -10,6 +10,14 @@ from mapextract.plans import calls, extract_sql
 ORACLE_SQL: dict[str, str] = {
     "map_extract": extract_sql.MAP_EXTRACT_SQL,
     "map_extract_monolithic": extract_sql.MAP_EXTRACT_MONOLITHIC_SQL,
+    "extract_stats": extract_sql.EXTRACT_STATS_SQL,
+    "extract_sizes_per_call": extract_sql.EXTRACT_SIZES_PER_CALL_SQL,
+    "node_xml": extract_sql.NODE_LINES_SQL,
+    "way_xml": extract_sql.WAY_LINES_SQL,
+    "relation_xml": extract_sql.RELATION_LINES_SQL,
+    "batch_lookup_nodes": extract_sql.BATCH_LOOKUP_NODES_SQL,
+    "serve_lookup_calls": extract_sql.SERVE_LOOKUP_CALLS_SQL,
+    "nodes_in_boxes": extract_sql.NODES_IN_BOXES_SQL,
     "ways_of_nodes": indexes.WAYS_OF_NODES_SQL,
     "relations_of_members": indexes.RELATIONS_OF_MEMBERS_SQL,
     "parent_relations": indexes.PARENT_RELATIONS_SQL,
