@@ -84,6 +84,7 @@ def expand(
     keys: list[str] | None = None,
     profile: str = "modular",
     cut: Callable[[DataFrame], DataFrame] = _keep,
+    seed_checked: bool = False,
 ) -> ExtractSets:
     """Expand the visible nodes inside each box (``seed``: keys + id + changeset_id).
 
@@ -91,18 +92,24 @@ def expand(
     applied to the direct nodes, ways and nodes, the sets that several later
     steps read; passing a function that stores them computes each once, cuts
     its lineage and gives the planner its real size, so joins of the large
-    tables against small sets are broadcast.
+    tables against small sets are broadcast. ``seed_checked`` says the seed
+    already holds only nodes whose changeset exists (a per-node property best
+    applied before nodes are paired with boxes).
     """
     keys = list(keys or [])
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
     if profile == "modular":
         changeset_ids = t.changesets.select(F.col("id").alias("changeset_id"))
-        direct = cut(seed.join(changeset_ids, "changeset_id", "left_semi").select(*keys, "id"))
+        checked = seed if seed_checked else seed.join(changeset_ids, "changeset_id", "left_semi")
+        direct = cut(checked.select(*keys, "id"))
         ways = cut(ways_of_nodes(t, direct, keys))
-        completion = nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti")
-        kept = completion.join(nodes_with_changeset(t), "id", "left_semi")
-        nodes = cut(direct.unionByName(kept))
+        way_node_ids = nodes_of_ways(t, ways, keys)
+        completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
+        # N = D plus the way nodes that have a node row and a changeset; a union with
+        # one distinct equals adding the completion nodes, without an anti-join.
+        kept = way_node_ids.join(nodes_with_changeset(t), "id", "left_semi")
+        nodes = cut(direct.unionByName(kept).distinct())
         first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))
@@ -114,9 +121,10 @@ def expand(
         visible_ways = t.ways.where(F.col("visible")).select("id")
         visible_relations = t.relations.where(F.col("visible")).select("id")
         ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id", "left_semi"))
-        completion = nodes_of_ways(t, ways, keys).join(direct, keys + ["id"], "left_anti")
-        kept = completion.join(t.nodes.select("id"), "id", "left_semi")
-        nodes = cut(direct.unionByName(kept))
+        way_node_ids = nodes_of_ways(t, ways, keys)
+        completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
+        kept = way_node_ids.join(t.nodes.select("id"), "id", "left_semi")
+        nodes = cut(direct.unionByName(kept).distinct())
         first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))

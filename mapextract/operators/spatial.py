@@ -72,6 +72,16 @@ def node_cells(points: DataFrame, levels: list[int]) -> DataFrame:
     return points.withColumn("cell", F.explode(F.array(*per_level))).select("*", "cell.*").drop("cell")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions
+    than that (a table stored as a few large row groups); a large table's scan
+    already has enough partitions and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def points_in_boxes(
     points: DataFrame,
     boxes: DataFrame,
@@ -91,7 +101,7 @@ def points_in_boxes(
         return points.limit(0).select(F.lit(None).cast("bigint").alias(key), *points.columns)
     cell_rows = cells.count()
     right = F.broadcast(cells) if cell_rows <= broadcast_rows else cells
-    located = node_cells(points, levels)
+    located = node_cells(spread(points), levels)
     lat = decode("latitude")
     lon = decode("longitude")
     joined = located.join(right, ["level", "cx", "cy"])

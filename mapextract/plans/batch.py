@@ -19,18 +19,36 @@ from mapextract.operators.spatial import nodes_in_boxes, points_in_boxes
 from mapextract.plans.calls import bounds_lines, distinct_boxes, valid_map_calls
 from mapextract.plans.extract import FOOTER, HEADER, NODES, RELATIONS, WAYS
 from mapextract.schema import META_COLUMNS
+from mapextract.sources.storage import cut_lineage, store_and_reread
 from mapextract.sources.tables import MapTables
 
 KEY = "box_id"
 
 
 def batch_sets(t: MapTables, boxes: DataFrame, profile: str = "modular", key: str = KEY) -> ExtractSets:
-    seed = nodes_in_boxes(t.nodes, boxes, key).select(key, "id", "changeset_id")
-    return expand(t, seed, [key], profile)
+    """Id sets keyed by box.
+
+    Per-node conditions (visible; for ``modular`` a changeset row) are applied to
+    the nodes before they are paired with boxes. The direct pairs are hash
+    partitioned by box once and checkpointed, which keeps that partitioning: the
+    later per-box distincts then need no shuffle whenever the child tables they
+    join are small enough to broadcast, and shuffle as usual when not.
+    """
+    nodes = t.nodes
+    if profile == "modular":
+        nodes = nodes.join(t.changesets.select(F.col("id").alias("changeset_id")), "changeset_id", "left_semi")
+    seed = nodes_in_boxes(nodes, boxes, key).select(key, "id", "changeset_id").repartition(key)
+    return expand(t, seed, [key], profile, cut_lineage, seed_checked=profile == "modular")
 
 
-def _entity_lines(sets: ExtractSets, t: MapTables) -> DataFrame:
-    """(key, section, id, line): every entity rendered once and joined back to its boxes."""
+def _entity_lines(sets: ExtractSets, t: MapTables, pairs_to: DataFrame | None = None,
+                  to_key: str = "call_id") -> DataFrame:
+    """(key, section, id, line): every entity rendered once and joined to its requests.
+
+    With ``pairs_to`` (box_id -> ``to_key``), the narrow (box, id) pairs are first
+    fanned out to requests, and the line text is attached last, so no text is
+    shuffled more than once.
+    """
     key = sets.keys
     authors = changeset_authors(t)
     parts = []
@@ -40,7 +58,12 @@ def _entity_lines(sets: ExtractSets, t: MapTables) -> DataFrame:
         (RELATIONS, sets.relations, assemble_relations, xml.relation_xml),
     ):
         lines = assemble(t, ids.select("id").distinct(), authors).select("id", render().alias("line"))
-        parts.append(ids.join(lines, "id").select(*key, F.lit(section).alias("section"), "id", "line"))
+        pairs = ids
+        out_key = key
+        if pairs_to is not None:
+            pairs = ids.join(pairs_to, key).select(to_key, "id")
+            out_key = [to_key]
+        parts.append(pairs.join(lines, "id").select(*out_key, F.lit(section).alias("section"), "id", "line"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -50,7 +73,7 @@ def map_extract_batch(t: MapTables, calls: DataFrame, profile: str = "modular")
     valid = valid_map_calls(calls)
     boxes, call_boxes = distinct_boxes(valid)
     sets = batch_sets(t, boxes, profile)
-    entity = _entity_lines(sets, t).join(call_boxes, KEY).select("call_id", "section", "id", "line")
+    entity = _entity_lines(sets, t, call_boxes).select("call_id", "section", "id", "line")
     header = xml.header_line()
     framing = (
         valid.select("call_id", F.lit(HEADER).alias("section"), F.lit(header).alias("line"))
@@ -183,7 +206,7 @@ def tile_extracts(t: MapTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFra
         .where(lon.between(F.col("minlon"), F.col("maxlon")) & lat.between(F.col("minlat"), F.col("maxlat")))
         .select("cx", "cy", "id", "changeset_id")
     )
-    sets = expand(t, seed, ["cx", "cy"])
+    sets = expand(t, seed, ["cx", "cy"], cut=store_and_reread)
     counts = _count_by_kind(_line_ids(sets, t), ["cx", "cy"])
     return tiles.join(counts, ["cx", "cy"], "left").select(
         "cx", "cy", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("nodes", "ways", "relations")]
