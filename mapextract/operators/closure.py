@@ -106,16 +106,20 @@ def expand(
         ways = cut(ways_of_nodes(t, direct, keys))
         way_node_ids = nodes_of_ways(t, ways, keys)
         completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
-        # N = D plus the way nodes that have a node row and a changeset; a union with
-        # one distinct equals adding the completion nodes, without an anti-join.
+        # Every direct node that lies on a way is a node of a way in W, so N is the
+        # way nodes with a node row and changeset plus the direct nodes on no way:
+        # two disjoint sets, each already distinct, so the union needs no shuffle.
         kept = way_node_ids.join(nodes_with_changeset(t), "id", "left_semi")
-        nodes = cut(direct.unionByName(kept).distinct())
+        lone = direct.join(t.way_nodes.select(F.col("node_id").alias("id")).distinct(), "id", "left_anti")
+        nodes = cut(kept.unionByName(lone))
         first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))
             .distinct()
         )
         relations = first.unionByName(parent_relations(t, first, keys)).distinct()
+        if keys:
+            relations = cut(relations)
     else:
         direct = cut(seed.select(*keys, "id").distinct())
         visible_ways = t.ways.where(F.col("visible")).select("id")
@@ -123,8 +127,11 @@ def expand(
         ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id", "left_semi"))
         way_node_ids = nodes_of_ways(t, ways, keys)
         completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
+        # As in the modular profile, with the direct nodes on no visible way.
         kept = way_node_ids.join(t.nodes.select("id"), "id", "left_semi")
-        nodes = cut(direct.unionByName(kept).distinct())
+        on_visible_ways = t.way_nodes.join(visible_ways.select(F.col("id").alias("way_id")), "way_id", "left_semi")
+        lone = direct.join(on_visible_ways.select(F.col("node_id").alias("id")).distinct(), "id", "left_anti")
+        nodes = cut(kept.unionByName(lone))
         first = (
             relations_of_members(t, "Way", ways, keys)
             .unionByName(relations_of_members(t, "Node", nodes, keys))
@@ -133,4 +140,6 @@ def expand(
         )
         parents = parent_relations(t, first, keys).distinct().join(visible_relations, "id", "left_semi")
         relations = first.unionByName(parents).distinct()
+        if keys:
+            relations = cut(relations)
     return ExtractSets(keys, direct, ways, completion, nodes, first, relations, profile)
