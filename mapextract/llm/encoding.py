@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries that a worker keeps of each kind before it starts anew.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 700_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: White space other than the space and the newline.
@@ -26,6 +27,17 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class _Words(dict):
+    """Ids of parts of a text, found when first asked for."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, word: str):
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -48,29 +60,37 @@ class TextEncoder:
             and not parts["model"].get("dropout")
         )
         self.letters = _byte_letters()
-        self.words: dict[str, bytes | None] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.space = self.letters[ord(" ")]
+        self.marks = {mark: self._whole(mark) for mark in ",.\n"}
+        self.words = _Words(self._after_space)
+        self.pieces = _Words(lambda piece: self._letters(piece) if _WORD.match(piece) else self._whole(piece))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        if _WORD.match(piece):
-            letters = piece.encode().decode("latin-1").translate(self.letters)
-            return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-        return self._whole(piece)
+    def _letters(self, letters: str) -> bytes:
+        """The ids of letters, perhaps after a space, which the vocabulary never splits before encoding."""
+        written = letters.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+
+    def _after_space(self, word: str) -> bytes | None:
+        """The ids of what follows a space up to the next one, or none if white space there may join them."""
+        if word.isascii() and word.isalpha():
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(self.space + word)]).tobytes()
+        if word.isalpha():
+            return self._letters(" " + word)
+        if word[-1:] in self.marks and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.marks[word[-1]]
+        line, newline, rest = word.partition("\n")
+        if newline and line and rest:
+            before, after = self.words[line], self._split(rest)
+            return None if before is None or after is None else before + self.marks[newline] + after
+        return self._split(" " + word) if word and word[0] != "\n" else None
 
     def _split(self, text: str) -> bytes | None:
-        """The ids of a text between two spaces, or none if white space there may join them."""
         if not text or text[0] == "\n" or text[-1] == "\n" or _ODD_SPACE.search(text):
             return None
-        out = []
-        for piece in _PIECES.findall(text):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = self._piece(piece)
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -78,16 +98,13 @@ class TextEncoder:
         if not self.by_word:
             return self._whole(text)
         first, *rest = text.split(" ")
-        words = self.words
-        for word in set(rest).difference(words):
-            words[word] = self._split(" " + word) if word and word[0] != "\n" else None
         head = self._split(first) if first else b""
         try:
-            ids = None if head is None else head + b"".join(map(words.__getitem__, rest))
+            ids = None if head is None else head + b"".join(map(self.words.__getitem__, rest))
         except TypeError:  # a word marked as none
             ids = None
-        if len(words) > KEPT_WORDS:
-            words.clear()
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
         if len(self.pieces) > KEPT_WORDS:
             self.pieces.clear()
         return self._whole(text) if ids is None else ids

@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
         [(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in PIECES.split(", ")]
     )
     return (
-        tokens.join(starts, "part")
+        tokens.join(F.broadcast(starts), "part")
         .select("doc_id", (F.col("part_start") + F.col("before")).alias("place"), "n", "ids")
         .mapInArrow(cut, PIECES)
     )

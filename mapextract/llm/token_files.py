@@ -18,6 +18,8 @@ BLOCK = 1024
 #: Ids in a word and bits of each, by selector (the word's highest 4 bits).
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
+#: The narrowest selector of each number below 2**16.
+_SMALL = sum((np.arange(1 << 16) >> bits > 0).astype(np.uint8) for bits in WIDTHS)
 #: This selector says that the next word is one id of more than 60 bits.
 ESCAPE = 15
 #: Ids that a file's row holds, about; a document is never split between rows.
@@ -39,9 +41,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded[:, :BLOCK] = full.reshape(blocks, BLOCK)
     # The narrowest selector width of each id, and from it the most ids that fit into a word at each place.
     width = np.zeros(padded.shape, np.uint8)
-    top = int(ids.max())
-    for bits in WIDTHS:
-        if top >> bits:
+    if ids.max() < len(_SMALL):
+        width = _SMALL[padded]
+    else:
+        for bits in WIDTHS:
             width += padded >= np.uint64(1 << bits)
     selector = np.full(padded.shape, len(WIDTHS) - 1, np.uint8)
     runs = {1: width}
@@ -194,7 +197,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")
     )
     return (
-        rows.join(starts, "part")
+        rows.join(F.broadcast(starts), "part")
         .select((F.col("part_start") + F.col("before")).alias("start"), "doc_ids", "lengths", "words", "offsets")
         .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
     )
