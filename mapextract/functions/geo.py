@@ -105,7 +105,7 @@ def valid_box(minlon: Column, minlat: Column, maxlon: Column, maxlat: Column, ch
     """Four finite coordinates with latitudes in [-90, 90] (and longitudes in [-180, 180])."""
     cond = F.lit(True)
     for c in (minlon, minlat, maxlon, maxlat):
-        cond = cond & c.isNotNull() & ~F.isnan(c)
+        cond = cond & c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
     cond = cond & minlat.between(-90.0, 90.0) & maxlat.between(-90.0, 90.0)
     if check_lon:
         cond = cond & minlon.between(-180.0, 180.0) & maxlon.between(-180.0, 180.0)

@@ -18,6 +18,7 @@ from mapextract.operators.entities import changeset_authors as _authors
 from mapextract.operators.entities import collect_members as _members
 from mapextract.operators.entities import collect_way_nodes as _way_nodes
 from mapextract.operators.entities import nodes_by_box
+from mapextract.operators.roads import road_islands as _road_islands
 from mapextract.plans import batch, calls, extract, lookups, render, storage
 from mapextract.sources.sinks import read_lines_in_order, write_document
 from mapextract.sources.storage import scratch_path
@@ -503,3 +504,8 @@ def layout_stream(spark: SparkSession, path: str) -> DataFrame:
     from mapextract.streaming.calls import layout_stream as _run
 
     return _run(spark, table_path(path, "current_nodes") + "*", *_stream_dirs(spark, "layout-stream"))
+
+
+def road_islands(spark: SparkSession, path: str, key: str = "highway") -> DataFrame:
+    """Roads by the connected piece of the network that they belong to."""
+    return _road_islands(_t(spark, path), key)

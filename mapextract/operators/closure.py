@@ -104,13 +104,17 @@ def expand(
         checked = seed if seed_checked else seed.join(changeset_ids, "changeset_id", "left_semi")
         direct = cut(checked.select(*keys, "id"))
         ways = cut(ways_of_nodes(t, direct, keys))
-        way_node_ids = nodes_of_ways(t, ways, keys)
+        way_node_ids = cut(nodes_of_ways(t, ways, keys))
         completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
         # Every direct node that lies on a way is a node of a way in W, so N is the
         # way nodes with a node row and changeset plus the direct nodes on no way:
-        # two disjoint sets, each already distinct, so the union needs no shuffle.
-        kept = way_node_ids.join(nodes_with_changeset(t), "id", "left_semi")
-        lone = direct.join(t.way_nodes.select(F.col("node_id").alias("id")).distinct(), "id", "left_anti")
+        # two disjoint sets, each already distinct. Inner joins on unique ids let a
+        # small set be sent to the large tables, which a semi join does not.
+        kept = (
+            t.nodes.select("id", "changeset_id").join(way_node_ids, "id").join(changeset_ids, "changeset_id")
+            .select(*keys, "id")
+        )
+        lone = direct.join(way_node_ids, keys + ["id"], "left_anti")
         nodes = cut(kept.unionByName(lone))
         first = (
             relations_of_members(t, "Way", ways, keys)
@@ -124,13 +128,12 @@ def expand(
         direct = cut(seed.select(*keys, "id").distinct())
         visible_ways = t.ways.where(F.col("visible")).select("id")
         visible_relations = t.relations.where(F.col("visible")).select("id")
-        ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id", "left_semi"))
-        way_node_ids = nodes_of_ways(t, ways, keys)
+        ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id").select(*keys, "id"))
+        way_node_ids = cut(nodes_of_ways(t, ways, keys))
         completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
         # As in the modular profile, with the direct nodes on no visible way.
-        kept = way_node_ids.join(t.nodes.select("id"), "id", "left_semi")
-        on_visible_ways = t.way_nodes.join(visible_ways.select(F.col("id").alias("way_id")), "way_id", "left_semi")
-        lone = direct.join(on_visible_ways.select(F.col("node_id").alias("id")).distinct(), "id", "left_anti")
+        kept = t.nodes.select("id").join(way_node_ids, "id").select(*keys, "id")
+        lone = direct.join(way_node_ids, keys + ["id"], "left_anti")
         nodes = cut(kept.unionByName(lone))
         first = (
             relations_of_members(t, "Way", ways, keys)

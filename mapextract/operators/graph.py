@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from mapextract.sources.storage import cut_lineage
 from mapextract.sources.tables import MapTables
 
-MAX_ROUNDS = 10_000
-
-
 _cut = cut_lineage
 
 
@@ -37,7 +34,7 @@ def ancestors(edges: DataFrame) -> DataFrame:
     known = _cut(edges.select(F.col("child").alias("relation_id"), F.col("parent").alias("ancestor_id"),
                               F.lit(1).alias("depth")))
     frontier = known
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = (
             frontier.join(step, frontier["ancestor_id"] == step["via"])
             .select("relation_id", F.col("up").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
@@ -71,7 +68,7 @@ def relation_depth(t: MapTables) -> DataFrame:
     )
     with_children = edges.select(F.col("parent").alias("id")).distinct()
     heights = _cut(heads.join(with_children, "id", "left_anti").select("id", F.lit(0).alias("height")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         known = heights.select(F.col("id").alias("child"), F.col("height").alias("h"))
         ready = (
             edges.join(known, "child", "left")
@@ -154,7 +151,7 @@ def dependency_closure(t: MapTables, start: DataFrame) -> DataFrame:
     members = members.distinct()
     known = _cut(start.select("kind", "id").distinct())
     frontier = known
-    for _ in range(MAX_ROUNDS):
+    while True:
         rels = frontier.where(F.col("kind") == "relation").select(F.col("id").alias("relation_id"))
         ways = frontier.where(F.col("kind") == "way").select(F.col("id").alias("way_id"))
         down = members.join(rels, "relation_id").select(F.col("mkind").alias("kind"), F.col("member_id").alias("id"))

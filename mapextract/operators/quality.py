@@ -140,7 +140,8 @@ def tag_value_variants(t: MapTables) -> DataFrame:
     a hot key never ships its raw rows to one task."""
     from mapextract.plans.render import all_tags
 
-    normal = F.lower(F.regexp_replace(F.col("v"), r"(?U)^\s+|\s+$", ""))
+    # Two letters whose lower case depends on context or has two characters get their simple one first.
+    normal = F.lower(F.translate(F.regexp_replace(F.col("v"), r"(?U)^\s+|\s+$", ""), "İΣ", "iσ"))
     per_value = all_tags(t).groupBy("k", "v").agg(F.count("*").alias("rows"))
     return (
         per_value.withColumn("normal", normal)

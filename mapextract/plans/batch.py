@@ -30,14 +30,12 @@ def batch_sets(t: MapTables, boxes: DataFrame, profile: str = "modular", key: st
 
     Per-node conditions (visible; for ``modular`` a changeset row) are applied to
     the nodes before they are paired with boxes. The direct pairs are hash
-    partitioned by box once and checkpointed, which keeps that partitioning: the
-    later per-box distincts then need no shuffle whenever the child tables they
-    join are small enough to broadcast, and shuffle as usual when not.
+    partitioned by box and node, so a box of any size spreads over all tasks.
     """
     nodes = t.nodes
     if profile == "modular":
         nodes = nodes.join(t.changesets.select(F.col("id").alias("changeset_id")), "changeset_id", "left_semi")
-    seed = nodes_in_boxes(nodes, boxes, key).select(key, "id", "changeset_id").repartition(key)
+    seed = nodes_in_boxes(nodes, boxes, key).select(key, "id", "changeset_id").repartition(key, "id")
     return expand(t, seed, [key], profile, cut_lineage, seed_checked=profile == "modular")
 
 
@@ -118,7 +116,9 @@ def _line_ids(sets: ExtractSets, t: MapTables) -> DataFrame:
     """keys + kind + id for every entity line of each document, without rendering."""
     ok = renderable_ids(t)
     parts = [
-        sets.nodes.join(ok["node"], "id", "left_semi").withColumn("kind", F.lit("node")),
+        (sets.nodes if sets.profile == "modular" else sets.nodes.join(ok["node"], "id", "left_semi")).withColumn(
+            "kind", F.lit("node")  # the modular node set already holds only nodes with a line
+        ),
         sets.ways.join(ok["way"], "id", "left_semi").withColumn("kind", F.lit("way")),
         sets.relations.join(ok["relation"], "id", "left_semi").withColumn("kind", F.lit("relation")),
     ]

@@ -12,27 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.schema import API_CALLS_DDL, TABLE_DDL
 
-# Deliveries of one call are exact copies, so they share logged_at; rows arrive
-# in logged_at order. Late rows are logged up to six hours after the request.
-DEDUPE_DELAY = "1 hour"
-LATE_DELAY = "7 hours"
-
-
-def ntz_as_instant(c: str) -> F.Column:
-    """A TIMESTAMP_NTZ read as UTC, as a TIMESTAMP; no session time zone involved."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})"))
-
-
-def instant_as_ntz(c: F.Column) -> F.Column:
-    """Inverse of ``ntz_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
-
 def read_stream(spark: SparkSession, source: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
@@ -41,10 +25,19 @@ def read_calls_stream(spark: SparkSession, source: str, files_per_batch: int = 1
     return read_stream(spark, source, API_CALLS_DDL, files_per_batch)
 
 
-def distinct_call_stream(calls: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a call_id, keeping state only within the watermark."""
-    marked = calls.withColumn("_logged", ntz_as_instant("logged_at")).withWatermark("_logged", DEDUPE_DELAY)
-    return marked.dropDuplicatesWithinWatermark(["call_id"]).drop("_logged")
+def new_calls(calls: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The calls of a micro-batch whose call_id no earlier batch had, each once.
+
+    They are stored in ``seen``, a folder for each batch, so a repeated delivery is known
+    however late it comes. A replayed batch looks at earlier batches only and gives the same calls.
+    """
+    once = calls.dropDuplicates(["call_id"])
+    if batch_id:
+        earlier = calls.sparkSession.read.parquet(seen).where(F.col("batch_id") < batch_id)
+        once = once.join(earlier.select("call_id"), "call_id", "left_anti")
+    path = f"{seen.rstrip('/')}/batch_id={batch_id}"
+    once.select(calls.columns).write.mode("overwrite").parquet(path)
+    return calls.sparkSession.read.schema(API_CALLS_DDL).parquet(path)
 
 
 def run_available(writer) -> None:
@@ -55,86 +48,64 @@ def run_available(writer) -> None:
         raise query.exception()
 
 
-def batch_folder_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function writing each micro-batch to ``out/batch_id=<id>``."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        result = transform(df) if transform else df
-        result.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+def answer_new_calls(spark: SparkSession, source: str, out: str, checkpoint: str,
+                     answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``answer(new calls)`` of every micro-batch to ``out/batch_id=<id>``; returns all of it."""
 
-    return write
+    def write(calls: DataFrame, batch_id: int) -> None:
+        fresh = new_calls(calls, batch_id, f"{checkpoint.rstrip('/')}/distinct-calls")
+        answer(fresh).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-
-def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Read update-mode output and keep the newest row per key."""
-    rows = spark.read.parquet(out)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    run_available(read_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def dedupe_calls_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Append each distinct call once to a parquet table; returns the table."""
-    stream = distinct_call_stream(read_calls_stream(spark, source))
-    run_available(
-        stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-        .option("path", out)
-    )
-    return spark.read.schema(API_CALLS_DDL).parquet(out)
+
+    def write(calls: DataFrame, batch_id: int) -> None:
+        new_calls(calls, batch_id, out)
+
+    run_available(read_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def call_rate_windows(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Calls, errors and total latency per 10-minute window of requested_at and call type.
 
-    Windows update as late rows arrive (update mode); the watermark on
-    requested_at allows rows logged up to seven hours late.
+    Each micro-batch adds the counts of its new calls, so rows count however late they come.
     """
-    calls = (
-        read_calls_stream(spark, source)
-        .withColumn("_requested", ntz_as_instant("requested_at"))
-        .withWatermark("_requested", LATE_DELAY)
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
-    counts = calls.groupBy(F.window("_requested", "10 minutes").alias("w"), "call_type").agg(
-        F.count("*").alias("calls"),
-        F.count(F.when(F.col("status") >= 400, True)).alias("errors"),
-        F.sum(F.col("duration_ms").cast("bigint")).alias("total_ms"),
+    window = F.window("requested_at", "10 minutes")["start"].alias("window_start")
+    added = answer_new_calls(
+        spark, source, out, checkpoint,
+        lambda calls: calls.groupBy(window, "call_type").agg(
+            F.count("*").alias("calls"),
+            F.count(F.when(F.col("status") >= 400, True)).alias("errors"),
+            F.sum(F.col("duration_ms").cast("bigint")).alias("total_ms"),
+        ),
     )
-    shaped = counts.select(
-        instant_as_ntz(F.col("w.start")).alias("window_start"), "call_type", "calls", "errors", "total_ms"
+    return added.groupBy("window_start", "call_type").agg(
+        *[F.sum(c).alias(c) for c in ("calls", "errors", "total_ms")]
     )
-    run_available(
-        shaped.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(out))
-    )
-    return latest_per_key(spark, out, ["window_start", "call_type"])
 
 
 def hot_cells_stream(spark: SparkSession, source: str, out: str, checkpoint: str, cell_size: float = 0.05) -> DataFrame:
     """Distinct map calls per day and grid cell of the box centre, as calls stream in."""
     from mapextract.functions.geo import valid_box
 
-    calls = (
-        read_calls_stream(spark, source)
-        .withColumn("_requested", ntz_as_instant("requested_at"))
-        .withWatermark("_requested", LATE_DELAY)
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
     c = {k: F.col(k) for k in ("minlon", "minlat", "maxlon", "maxlat")}
-    maps = calls.where((F.col("call_type") == "map") & valid_box(*c.values(), check_lon=False))
-    clon = (c["minlon"] + c["maxlon"]) / 2
-    clat = (c["minlat"] + c["maxlat"]) / 2
-    cells = maps.select(
-        "_requested",
-        F.floor((clon + 180.0) / cell_size).cast("int").alias("cx"),
-        F.floor((clat + 90.0) / cell_size).cast("int").alias("cy"),
-    )
-    counts = cells.groupBy(F.window("_requested", "1 day").alias("d"), "cx", "cy").agg(F.count("*").alias("calls"))
-    shaped = counts.select(F.to_date(instant_as_ntz(F.col("d.start"))).alias("day"), "cx", "cy", "calls")
-    run_available(
-        shaped.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(out))
+    centre_lon, centre_lat = (c["minlon"] + c["maxlon"]) / 2, (c["minlat"] + c["maxlat"]) / 2
+    added = answer_new_calls(
+        spark, source, out, checkpoint,
+        lambda calls: calls.where((F.col("call_type") == "map") & valid_box(*c.values(), check_lon=False))
+        .groupBy(
+            F.to_date("requested_at").alias("day"),
+            F.floor((centre_lon + 180.0) / cell_size).cast("int").alias("cx"),
+            F.floor((centre_lat + 90.0) / cell_size).cast("int").alias("cy"),
+        )
+        .agg(F.count("*").alias("calls")),
     )
-    return latest_per_key(spark, out, ["day", "cx", "cy"])
+    return added.groupBy("day", "cx", "cy").agg(F.sum("calls").alias("calls"))
 
 
 def map_extract_stream(spark: SparkSession, tables_path: str, source: str, out: str, checkpoint: str,
@@ -145,13 +116,7 @@ def map_extract_stream(spark: SparkSession, tables_path: str, source: str, out:
     from mapextract.sources.tables import scan_tables
 
     t = scan_tables(spark, tables_path)
-    calls = distinct_call_stream(read_calls_stream(spark, source))
-    run_available(
-        calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            batch_folder_writer(out, lambda df: map_extract_batch(t, df, profile))
-        )
-    )
-    return spark.read.parquet(out).drop("batch_id")
+    return answer_new_calls(spark, source, out, checkpoint, lambda calls: map_extract_batch(t, calls, profile))
 
 
 def layout_stream(spark: SparkSession, source: str, out: str, checkpoint: str, cell_size: float = 0.05) -> DataFrame:
