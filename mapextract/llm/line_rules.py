@@ -63,7 +63,7 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_documents: int =
     documents of its host have it. Copies say nothing about that, so documents count as
     different by the smallest hash of their 8-word windows, which copies and most near
     copies share. A document is depleted if boilerplate holds over ``max_removed`` percent
-    of its words, or leaves under ``min_words``.
+    of its words.
 
     A null text has no words. Null hosts are one host. Every row gives one row, also with a
     null or repeated doc_id; other columns are ignored.
@@ -112,8 +112,7 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_documents: int =
         F.sum("n").alias("n_removed_words"), F.collect_set("line").alias("removed")
     )
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated)
-    left = F.col("n_words") - F.col("n_removed_words")
-    depleted = (F.col("n_removed_words") * 100 > F.col("n_words") * max_removed) | (left < min_words)
+    depleted = F.col("n_removed_words") * 100 > F.col("n_words") * max_removed
     return (
         rows.drop("lines", "family")
         .join(removed, "row", "left")
