@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
@@ -52,6 +55,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession):
+    """Delete the shuffle files of each query that ends inside, as its result is stored and no longer needs them."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def store_and_reread(df):
     """Write ``df`` as a table under the shared folder and read it back.
 
@@ -61,5 +75,6 @@ def store_and_reread(df):
     """
     spark = df.sparkSession
     path = scratch_path(spark, "ids")
-    df.write.parquet(path)
+    with freed_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
