@@ -151,7 +151,7 @@ def _one_by_one(length: int):
                         schema,
                         [
                             pa.array([doc] * len(start), pa.int64()), same * key, start, same * doubt["n"],
-                            same * doubt["sample"], chunks[at].strings(local, local + length).view(np.int64),
+                            same * (doubt["sample"] & 0xFFFFFFFF), chunks[at].strings(local, local + length).view(np.int64),
                         ],
                     )
 
@@ -173,7 +173,9 @@ def repeated_spans(texts: DataFrame, length: int = 400, gram: int = 256) -> Data
     )
     shared = named.groupBy("sample").agg(F.sum("n").alias("uses"), F.min("n").alias("least")).where("uses > 1")
     named = store_and_reread(named.join(shared, "sample"))
-    certain = runs.join(named.where("n > 1").select("sample", "name"), ["sample", "name"])
+    certain = store_and_reread(
+        runs.join(named.where("n > 1").select("sample", "name"), ["sample", "name"]).select("doc_id", "text_key", "first", "width")
+    )
     # One run of each name stands for all; the strings in it are compared with those of the other names.
     doubts = (
         named.where("least = 1")
@@ -187,9 +189,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, gram: int = 256) -> Data
     strings = store_and_reread(doubtful.mapInArrow(_one_by_one(length), ", ".join(fields)))
     twice = strings.groupBy("sample", "string").agg(F.sum("n").alias("uses")).where("uses > 1")
     found = strings.where("n = 1").join(twice, ["sample", "string"])
-    return certain.select("doc_id", "text_key", "first", "width").union(
-        found.select("doc_id", "text_key", "start", F.lit(1).cast("long"))
-    )
+    return certain.union(store_and_reread(found.select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("width"))))
 
 
 def _same(a: DataFrame, b: DataFrame):
@@ -207,7 +207,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, gram: int = 256) -> DataF
     each), kept (the rest, joined, as bytes).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    # Tells texts apart that share an id; short, as it goes with every sample.
+    text_key = F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"), text.alias("text"))
     spans = repeated_spans(texts, length, gram).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("first", "width")).alias("found")
     )
