@@ -21,7 +21,7 @@ from mapextract.operators.entities import nodes_by_box
 from mapextract.operators.roads import road_islands as _road_islands
 from mapextract.plans import batch, calls, extract, lookups, render, storage
 from mapextract.sources.sinks import read_lines_in_order, write_document
-from mapextract.sources.storage import scratch_path
+from mapextract.sources.storage import scratch_path, store_and_reread
 from mapextract.sources.tables import read_api_calls, scan_tables
 
 
@@ -356,6 +356,16 @@ def spatial_layout(spark: SparkSession, path: str, out: str | None = None,
     return storage.spatial_layout(_t(spark, path).nodes, out or scratch_path(spark, "spatial-layout"), cell_size)
 
 
+def stored_map_extract(spark: SparkSession, path: str, out: str | None = None, box=SAMPLE_BOX) -> DataFrame:
+    """Store the map under ``out``, a new folder, and answer a box from it. For more boxes, call
+    ``plans.stored_map.extract_from_stored_map`` on the same folder."""
+    from mapextract.plans.stored_map import extract_from_stored_map, store_map
+
+    out = out or scratch_path(spark, "stored-map")
+    store_map(_t(spark, path), out)
+    return extract_from_stored_map(spark, out, box)
+
+
 def materialize_nodes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     return storage.materialize(_t(spark, path), "node", out or scratch_path(spark, "nodes"))
 
@@ -398,20 +408,29 @@ def import_map_files_members(spark: SparkSession, path: str) -> DataFrame:
 def import_map_files_tags(spark: SparkSession, path: str) -> DataFrame:
     from mapextract.sources.osm_xml import imported_tags
 
-    return imported_tags(_parsed(spark, path))
+    return imported_tags(store_and_reread(_parsed(spark, path)))
 
 
 def import_map_files(spark: SparkSession, path: str, out: str | None = None):
-    """Import all well-formed map files into the ten tables under ``out``; returns them."""
+    """Import all well-formed map files into the ten tables under ``out``; returns them.
+
+    Each file is parsed once, and all tables are made from the stored result.
+    """
     from mapextract.sources.osm_xml import imported_tables
     from mapextract.sources.tables import table_path
 
     out = out or scratch_path(spark, "imported")
-    for name, df in imported_tables(_parsed(spark, path)).items():
+    for name, df in imported_tables(store_and_reread(_parsed(spark, path))).items():
         df.write.mode("overwrite").parquet(table_path(out, name))
     return scan_tables(spark, out)
 
 
+def import_map_database(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the raw map files into ten new tables, set malformed files aside, and render all that was loaded."""
+    quarantine_map_files(spark, path)
+    return render.entity_lines(import_map_files(spark, path, out)).select("kind", "id", "line")
+
+
 def quarantine_map_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Copy malformed files (with their content) to ``out``; returns (file_id, path, reason)."""
     from mapextract.sources.osm_xml import quarantine
