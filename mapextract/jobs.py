@@ -2,8 +2,8 @@
 
 These are the entry points a scheduler calls; each reads the tables it needs
 with fixed schemas and returns the result DataFrame. Jobs that write take an
-output folder; when none is given they write under the session's shared
-checkpoint folder (``spark.checkpoint.dir``).
+new output folder; when none is given they write under the session's shared
+checkpoint folder (``spark.checkpoint.dir``). None replaces what is already stored.
 """
 
 from __future__ import annotations
@@ -89,9 +89,8 @@ def full_closure_extract(spark: SparkSession, path: str, box=SAMPLE_BOX) -> Data
         .unionByName(sets.ways.select(F.lit("way").alias("kind"), "id"))
         .unionByName(sets.relations.select(F.lit("relation").alias("kind"), "id"))
     )
-    closure = graph.dependency_closure(t, start)
-    lines = render.entity_lines(t).select("kind", "id", "line")
-    return closure.join(lines, ["kind", "id"]).select("kind", "id", "line")
+    closure = store_and_reread(graph.dependency_closure(t, start))
+    return render.entity_lines(t, closure).select("kind", "id", "line")
 
 
 def sample_box_benchmark(spark: SparkSession, path: str, box=SAMPLE_BOX, runs: int = 4) -> DataFrame:
@@ -147,7 +146,7 @@ def tile_extracts(spark: SparkSession, path: str, cell_size: float = DEFAULT_CEL
 def validate_map_calls(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     checked = calls.validate_map_calls(read_api_calls(spark, path))
     if quarantine:
-        checked.where(~F.col("usable")).write.mode("overwrite").parquet(quarantine)
+        checked.where(~F.col("usable")).write.parquet(quarantine)
     return checked
 
 
@@ -347,8 +346,8 @@ def snapshot_tables(spark: SparkSession, path: str, out: str | None = None) -> D
     return storage.snapshot_tables(_t(spark, path), out or scratch_path(spark, "snapshot"))[1]
 
 
-def id_layout(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return storage.id_layout(_t(spark, path), out or scratch_path(spark, "id-layout"))
+def id_layout(spark: SparkSession, path: str, out: str | None = None, prefix: str | None = None) -> DataFrame:
+    return storage.id_layout(_t(spark, path), out or scratch_path(spark, "id-layout"), prefix=prefix)
 
 
 def spatial_layout(spark: SparkSession, path: str, out: str | None = None,
@@ -421,7 +420,7 @@ def import_map_files(spark: SparkSession, path: str, out: str | None = None):
 
     out = out or scratch_path(spark, "imported")
     for name, df in imported_tables(store_and_reread(_parsed(spark, path))).items():
-        df.write.mode("overwrite").parquet(table_path(out, name))
+        df.write.parquet(table_path(out, name))
     return scan_tables(spark, out)
 
 
@@ -439,7 +438,7 @@ def quarantine_map_files(spark: SparkSession, path: str, out: str | None = None)
     files = read_map_files(spark, path)
     bad = quarantine(files)
     out = out or scratch_path(spark, "quarantine")
-    files.join(bad.select("file_id", "reason"), "file_id").write.mode("overwrite").parquet(out)
+    files.join(bad.select("file_id", "reason"), "file_id").write.parquet(out)
     return bad
 
 
@@ -449,7 +448,7 @@ def merge_imported_nodes(spark: SparkSession, path: str, out: str | None = None)
 
     merged = merge_nodes(_t(spark, path).nodes, imported_nodes(_parsed(spark, path)))
     out = out or scratch_path(spark, "merged-nodes")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.schema(merged.schema).parquet(out)
 
 

@@ -45,7 +45,7 @@ def ancestors(edges: DataFrame) -> DataFrame:
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
-        known = _cut(known.unionByName(nxt))
+        known = known.unionByName(nxt)
         frontier = nxt
     return known
 
@@ -57,31 +57,23 @@ def relation_ancestors(t: MapTables) -> DataFrame:
 def relation_depth(t: MapTables) -> DataFrame:
     """(id, height, in_cycle) for every relation header.
 
-    Heights are assigned bottom-up, one level per round: a relation gets a height
-    once all its children have one. Relations never assigned reach a cycle.
+    Each round places the relations whose children are all placed, so its number is
+    their height. Relations never placed reach a cycle; only their edges are searched for cycles.
     """
     heads = t.relations.select("id").distinct()
-    edges = (
+    edges = _cut(
         relation_edges(t)
         .join(heads.select(F.col("id").alias("parent")), "parent", "left_semi")
         .join(heads.select(F.col("id").alias("child")), "child", "left_semi")
     )
-    with_children = edges.select(F.col("parent").alias("id")).distinct()
-    heights = _cut(heads.join(with_children, "id", "left_anti").select("id", F.lit(0).alias("height")))
-    while True:
-        known = heights.select(F.col("id").alias("child"), F.col("height").alias("h"))
-        ready = (
-            edges.join(known, "child", "left")
-            .groupBy(F.col("parent").alias("id"))
-            .agg(F.count("*").alias("n"), F.count("h").alias("k"), F.max("h").alias("h"))
-            .where(F.col("n") == F.col("k"))
-            .join(heights, "id", "left_anti")
-            .select("id", (F.col("h") + 1).alias("height"))
-        )
-        ready = _cut(ready)
-        if ready.isEmpty():
-            break
-        heights = _cut(heights.unionByName(ready))
+    parents = lambda pairs: pairs.select(F.col("parent").alias("id")).distinct()
+    placed = _cut(heads.join(parents(edges), "id", "left_anti").withColumn("height", F.lit(0)))
+    heights, height = placed, 0
+    while not placed.isEmpty() and not edges.isEmpty():
+        height += 1
+        left = _cut(edges.join(placed.select(F.col("id").alias("child")), "child", "left_anti"))
+        placed = _cut(parents(edges).join(parents(left), "id", "left_anti").withColumn("height", F.lit(height)))
+        heights, edges = heights.unionByName(placed), left
     cyclic = ancestors(edges).where(F.col("relation_id") == F.col("ancestor_id")).select(
         F.col("relation_id").alias("id"), F.lit(True).alias("c")
     )
@@ -96,8 +88,8 @@ def relation_bounds(t: MapTables) -> DataFrame:
     """Bounding box (fixed point) over all nodes a relation contains at any depth.
 
     Each relation's own box (node members and way members' nodes) is computed
-    once; a relation's full box is the extreme over itself and its descendants,
-    so no node list is ever expanded per ancestor.
+    once. Boxes then grow upwards: each round hands those that grew to the relations
+    that hold them, until none grows, which cycles allow too.
     """
     pos = t.nodes.select(F.col("id").alias("node_id"), "latitude", "longitude")
     way_box = (
@@ -119,22 +111,28 @@ def relation_bounds(t: MapTables) -> DataFrame:
         .join(way_box, "way_id")
         .select("relation_id", "a", "b", "c", "d")
     )
-    own = node_part.unionByName(way_part).groupBy("relation_id").agg(
-        F.min("a").alias("a"), F.max("b").alias("b"), F.min("c").alias("c"), F.max("d").alias("d")
-    )
+    extremes = [F.min("a").alias("a"), F.max("b").alias("b"), F.min("c").alias("c"), F.max("d").alias("d")]
+    boxes = _cut(node_part.unionByName(way_part).groupBy("relation_id").agg(*extremes))
+    edges = _cut(relation_edges(t))
+    grown = boxes
+    while not grown.isEmpty():
+        handed = (
+            edges.join(grown.withColumnRenamed("relation_id", "child"), "child")
+            .groupBy(F.col("parent").alias("relation_id")).agg(*extremes)
+        )
+        held = boxes.select("relation_id", F.struct("a", "b", "c", "d").alias("held"))
+        wider = F.struct(*[
+            pick(c, f"held.{c}").alias(c) for c, pick in zip("abcd", (F.least, F.greatest, F.least, F.greatest))
+        ])
+        grown = _cut(
+            handed.join(held, "relation_id", "left").select("relation_id", "held", wider.alias("wider"))
+            .where(~F.col("wider").eqNullSafe(F.col("held"))).select("relation_id", "wider.*")
+        )
+        boxes = _cut(boxes.join(grown, "relation_id", "left_anti").unionByName(grown))
     rels = t.members.select("relation_id").distinct()
-    # (ancestor, member relation) pairs, plus each relation with itself.
-    contains = (
-        ancestors(relation_edges(t))
-        .select(F.col("ancestor_id").alias("top"), F.col("relation_id"))
-        .unionByName(rels.select(F.col("relation_id").alias("top"), "relation_id"))
-        .distinct()
-    )
-    full = contains.join(own, "relation_id").groupBy("top").agg(
-        F.min("a").alias("min_lat"), F.max("b").alias("max_lat"), F.min("c").alias("min_lon"), F.max("d").alias("max_lon")
-    )
-    return rels.join(full.withColumnRenamed("top", "relation_id"), "relation_id", "left").select(
-        "relation_id", "min_lat", "max_lat", "min_lon", "max_lon"
+    return rels.join(boxes, "relation_id", "left").select(
+        "relation_id", F.col("a").alias("min_lat"), F.col("b").alias("max_lat"),
+        F.col("c").alias("min_lon"), F.col("d").alias("max_lon"),
     )
 
 
@@ -162,6 +160,6 @@ def dependency_closure(t: MapTables, start: DataFrame) -> DataFrame:
         nxt = _cut(down.unionByName(way_nodes).unionByName(up).distinct().join(known, ["kind", "id"], "left_anti"))
         if nxt.isEmpty():
             break
-        known = _cut(known.unionByName(nxt))
+        known = known.unionByName(nxt)
         frontier = nxt
     return known

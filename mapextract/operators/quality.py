@@ -207,7 +207,7 @@ def validate_tables(t: MapTables, quarantine: str | None = None) -> DataFrame:
     parts = []
     for (name, check), bad in table_checks(t).items():
         if quarantine:
-            bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{name}/{check}")
+            bad.write.parquet(f"{quarantine.rstrip('/')}/{name}/{check}")
         n = F.sum("extra") if "extra" in bad.columns else F.count("*")
         parts.append(
             bad.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("n")).select(

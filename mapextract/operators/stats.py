@@ -168,11 +168,12 @@ def way_bounds(t: MapTables) -> DataFrame:
 
 
 def _haversine(lat1, lon1, lat2, lon2) -> F.Column:
+    """Metres between two points; null if a coordinate is, as before a way's first point."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.when(a < 1, F.sqrt(a)).when(a >= 1, 1.0))
 
 
 def way_lengths(t: MapTables) -> DataFrame:

@@ -68,9 +68,22 @@ def serve_lookup_calls(t: MapTables, calls: DataFrame) -> DataFrame:
 
 
 def lookup_hit_rate(t: MapTables, calls: DataFrame) -> DataFrame:
-    served = serve_lookup_calls(t, calls)
-    return served.groupBy("call_type").agg(
+    """(call_type, calls, found, deleted), from headers and changesets alone: whatever has both has a line."""
+    asked = lookup_calls(calls)
+    key = ["call_type", "object_id"]
+    heads = [
+        df.select(F.lit(kind).alias("call_type"), F.col("id").alias("object_id"), "visible", "changeset_id")
+        for kind, df in (("node", t.nodes), ("way", t.ways), ("relation", t.relations))
+    ]
+    found = (
+        heads[0].unionByName(heads[1]).unionByName(heads[2])
+        .join(asked.select(*key), key, "left_semi")
+        .join(t.changesets.select(F.col("id").alias("changeset_id")), "changeset_id", "left_semi")
+        .groupBy(*key)
+        .agg(F.max("visible").alias("visible"), F.lit(True).alias("found"))
+    )
+    return asked.join(found, key, "left").groupBy("call_type").agg(
         F.count("*").alias("calls"),
-        F.count(F.when(F.col("found"), True)).alias("found"),
-        F.count(F.when(F.col("found") & ~F.col("visible"), True)).alias("deleted"),
+        F.count("found").alias("found"),
+        F.count(F.when(~F.col("visible"), True)).alias("deleted"),
     )

@@ -25,16 +25,20 @@ def relation_lines(t: MapTables, authors: DataFrame | None = None) -> DataFrame:
     return assemble_relations(t, None, authors).select("id", xml.relation_xml().alias("line"))
 
 
-def entity_lines(t: MapTables) -> DataFrame:
-    """(kind, section, id, line) for every node, way and relation that renders."""
+def entity_lines(t: MapTables, chosen: DataFrame | None = None) -> DataFrame:
+    """(kind, section, id, line) for every node, way and relation that renders, or for those in ``chosen`` (kind, id)."""
     authors = changeset_authors(t)
-    return (
-        node_lines(t, authors).select(F.lit("node").alias("kind"), F.lit(NODES).alias("section"), "id", "line")
-        .unionByName(way_lines(t, authors).select(F.lit("way").alias("kind"), F.lit(WAYS).alias("section"), "id", "line"))
-        .unionByName(
-            relation_lines(t, authors).select(F.lit("relation").alias("kind"), F.lit(RELATIONS).alias("section"), "id", "line")
+    parts = []
+    for kind, section, assemble, line in (
+        ("node", NODES, assemble_nodes, xml.node_xml),
+        ("way", WAYS, assemble_ways, xml.way_xml),
+        ("relation", RELATIONS, assemble_relations, xml.relation_xml),
+    ):
+        ids = None if chosen is None else chosen.where(F.col("kind") == kind).select("id")
+        parts.append(
+            assemble(t, ids, authors).select(F.lit(kind).alias("kind"), F.lit(section).alias("section"), "id", line().alias("line"))
         )
-    )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def planet_document(t: MapTables, generator: str = xml.GENERATOR) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapextract.functions.geo import SAMPLE_BOX, BBox, as_bbox
 from mapextract.functions.text import ATTRIBUTE_ESCAPES
+from mapextract.operators.entities import lookup
 from mapextract.sources.tables import MapTables
 
 TAG_T = "STRUCT<k: STRING, v: STRING>"
@@ -134,18 +135,22 @@ SELECT c.id AS changeset_id, u.display_name AS user, u.id AS uid
 FROM changesets c LEFT JOIN users u ON u.id = c.user_id AND u.data_public
 """
 
-MEMBER_TYPE_SQL = (
-    "CASE m.member_type WHEN 'Node' THEN 'node' WHEN 'Way' THEN 'way' WHEN 'Relation' THEN 'relation' END"
-)
 
-TABLE_FUNCTIONS = {
-    "get_nodes_by_box": (
-        "minlon DOUBLE, minlat DOUBLE, maxlon DOUBLE, maxlat DOUBLE",
-        NODE_T,
-        f"""
+
+def _near(column: str, a: str, b: str) -> str:
+    """A whole-number range just wider than the degrees from a to b, which lets the scan skip row groups."""
+    return (
+        f"{column} BETWEEN floor(greatest(least({a}, {b}), -215D) * 1e7) - 1 "
+        f"AND ceil(least(greatest({a}, {b}), 215D) * 1e7) + 1"
+    )
+
+
+NODES_BY_BOX = f"""
 WITH picked AS (
   SELECT * FROM current_nodes n
   WHERE n.visible
+    AND {_near("n.longitude", "minlon", "maxlon")}
+    AND {_near("n.latitude", "minlat", "maxlat")}
     AND n.longitude / 1e7 BETWEEN least(minlon, maxlon) AND greatest(minlon, maxlon)
     AND n.latitude / 1e7 BETWEEN least(minlat, maxlat) AND greatest(minlat, maxlat)
 ), tags AS (
@@ -156,59 +161,28 @@ SELECT p.id, p.visible, p.version, p.changeset_id, p.timestamp, a.user, a.uid,
        p.latitude / 1e7, p.longitude / 1e7, t.tags
 FROM picked p JOIN ({AUTHOR_SQL}) a ON a.changeset_id = p.changeset_id
 LEFT JOIN tags t ON t.node_id = p.id
-""",
-    ),
-    "get_node_by_id": (
-        "node_id BIGINT",
-        NODE_T,
-        f"""
-SELECT n.id, n.visible, n.version, n.changeset_id, n.timestamp, a.user, a.uid,
-       n.latitude / 1e7, n.longitude / 1e7,
-       (SELECT sort_array(collect_list(struct(k, v))) FROM current_node_tags g WHERE g.node_id = n.id
-        HAVING count(*) > 0)
-FROM current_nodes n JOIN ({AUTHOR_SQL}) a ON a.changeset_id = n.changeset_id
-WHERE n.id = node_id
-""",
-    ),
-    "get_way_by_id": (
-        "way_id BIGINT",
-        WAY_T,
-        f"""
-SELECT w.id, w.visible, w.version, w.changeset_id, w.timestamp, a.user, a.uid,
-       (SELECT sort_array(collect_list(struct(k, v))) FROM current_way_tags g WHERE g.way_id = w.id
-        HAVING count(*) > 0),
-       (SELECT transform(sort_array(collect_list(struct(sequence_id, node_id))), x -> x.node_id)
-        FROM current_way_nodes c WHERE c.way_id = w.id HAVING count(*) > 0)
-FROM current_ways w JOIN ({AUTHOR_SQL}) a ON a.changeset_id = w.changeset_id
-WHERE w.id = way_id
-""",
-    ),
-    "get_relation_by_id": (
-        "relation_id BIGINT",
-        RELATION_T,
-        f"""
-SELECT r.id, r.visible, r.version, r.changeset_id, r.timestamp, a.user, a.uid,
-       (SELECT sort_array(collect_list(struct(k, v))) FROM current_relation_tags g WHERE g.relation_id = r.id
-        HAVING count(*) > 0),
-       (SELECT transform(sort_array(collect_list(struct(m.sequence_id, {MEMBER_TYPE_SQL} AS type,
-                                                        m.member_id AS ref, m.member_role AS role))),
-                         x -> named_struct('type', x.type, 'ref', x.ref, 'role', x.role))
-        FROM current_relation_members m WHERE m.relation_id = r.id HAVING count(*) > 0)
-FROM current_relations r JOIN ({AUTHOR_SQL}) a ON a.changeset_id = r.changeset_id
-WHERE r.id = relation_id
-""",
-    ),
-}
+"""
+
+ENTITY_TYPES = {"node": NODE_T, "way": WAY_T, "relation": RELATION_T}
 
 
 def register_sql_functions(spark: SparkSession, t: MapTables) -> None:
-    """Register the ten tables as views and the table and scalar functions."""
+    """Register the ten tables and the assembled entities as views, and the table and scalar functions."""
     for name, df in t.items():
         df.createOrReplaceTempView(name)
     for name, (params, body) in SCALAR_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS STRING RETURN {body}")
-    for name, (params, returns, body) in TABLE_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS TABLE ({returns}) RETURN {body}")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION get_nodes_by_box(minlon DOUBLE, minlat DOUBLE, maxlon DOUBLE, maxlat DOUBLE) "
+        f"RETURNS TABLE ({NODE_T}) RETURN {NODES_BY_BOX}"
+    )
+    # The asked id reaches every scan below the view, as all its joins and groups are by id.
+    for kind, columns in ENTITY_TYPES.items():
+        lookup(kind, t).createOrReplaceTempView(f"assembled_{kind}s")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION get_{kind}_by_id(asked BIGINT) RETURNS TABLE ({columns}) "
+            f"RETURN SELECT * FROM assembled_{kind}s WHERE id = asked"
+        )
 
 
 def node_lines_in_box_sql(spark: SparkSession, box: BBox = SAMPLE_BOX) -> DataFrame:

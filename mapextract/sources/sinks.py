@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 
 def write_document(document: DataFrame, path: str) -> None:
-    """Write (section, id, line) rows as text, one line each, replacing earlier output.
+    """Write (section, id, line) rows as text, one line each, into a new folder.
 
     One range sort by (section, id) gives part files whose name order is the
     document order; there is no coalesce to a single task.
     """
-    document.orderBy("section", "id").select("line").write.mode("overwrite").text(path)
+    document.orderBy("section", "id").select("line").write.text(path)
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
