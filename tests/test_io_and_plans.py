@@ -3,6 +3,8 @@ import shutil
 import tempfile
 import xml.etree.ElementTree as ET
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mapextract.plans import extract as X
@@ -22,8 +24,12 @@ def test_written_document_parses_in_order(spark, edge):
     assert lines == expected
     root = ET.fromstring("\n".join(lines))
     assert root.tag == "osm" and [e.tag for e in root][:2] == ["bounds", "node"]
-    write_document(doc.where("section <> 2"), out + "/a")
-    assert read_lines_in_order(spark, out + "/a").count() == len(expected) - 6
+    fewer = doc.where("section <> 2")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_document(fewer, out + "/a")
+    assert read_lines_in_order(spark, out + "/a").count() == len(expected)
+    write_document(fewer, out + "/b")
+    assert read_lines_in_order(spark, out + "/b").count() == len(expected) - 6
 
 
 def test_roundtrip_of_edge_fixture(edge):
