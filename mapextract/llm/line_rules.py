@@ -54,13 +54,13 @@ def repeated_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("placed", "places")
 
 
-def judge_lines(docs: DataFrame, host_col: str = "source", max_documents: int = 20, min_words: int = 20,
-                max_repeated: int = 30, max_removed: int = 50) -> DataFrame:
+def judge_lines(docs: DataFrame, host_col: str = "source", max_share: int = 5, min_documents: int = 5,
+                min_words: int = 20, max_repeated: int = 30, max_removed: int = 50) -> DataFrame:
     """Measure every document, and reject those that fail the base rules or lose too much text.
 
     The base rules reject under ``min_words`` words, and over ``max_repeated`` percent of words
-    in repeated 8-word windows. A line is boilerplate if more than ``max_documents`` different
-    documents of its host have it. Copies say nothing about that, so documents count as
+    in repeated 8-word windows. A line is boilerplate if over ``max_share`` percent of the
+    different documents of its host have it, and more than ``min_documents``. Copies say nothing about that, so documents count as
     different by the smallest hash of their 8-word windows, which copies and most near
     copies share. A document is depleted if boilerplate holds over ``max_removed`` percent
     of its words.
@@ -99,10 +99,13 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_documents: int =
     )
     rows = store_and_reread(rows)
     lines = rows.select("row", "host", "family", F.inline("lines"))
+    hosts = rows.groupBy(F.col("host").alias("of_host")).agg(F.count_distinct("family").alias("host_documents"))
     common = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("family").alias("documents"))
-        .where(F.col("documents") > max_documents)
+        .where(F.col("documents") > min_documents)
+        .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+        .where(F.col("documents") * 100 > F.col("host_documents") * max_share)
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
     found = lines.join(
