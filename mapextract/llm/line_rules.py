@@ -11,6 +11,10 @@ from mapextract.sources.storage import store_and_reread
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+#: Longs in a word sketch; each holds two counters.
+SKETCH = 4
+#: Near copies differ in at most this percentage of their words, where a replaced word counts twice.
+NEAR = 4
 
 
 def words_of(text: Column) -> Column:
@@ -28,6 +32,48 @@ def text_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
 
 
+def word_sketch(words: Column) -> Column:
+    """Eight counters, two to a long: how many of the words' hashes have a certain bit."""
+    start = F.array(*[F.lit(0).cast("long")] * SKETCH)
+    bits = lambda word, k: F.shiftrightunsigned(word, k).bitwiseAND(F.lit(1 << 32 | 1))
+    add = lambda done, word: F.array(*[done[k] + bits(word, k) for k in range(SKETCH)])
+    return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), start, add)
+
+
+def near_copies(a: Column, b: Column) -> Column:
+    """Whether two texts (structs with n_words and sketch) have nearly the same words.
+
+    A word adds one or takes one from twice a counter less the number of words, by chance. So the
+    mean square of the differences between two texts estimates how many words only one of them has.
+    """
+    longer = a["n_words"] - b["n_words"]
+    counters = lambda text: [c for k in range(SKETCH) for c in (F.shiftright(text["sketch"][k], 32), text["sketch"][k].bitwiseAND(F.lit((1 << 32) - 1)))]
+    squares = [F.pow((x - y) * 2 - longer, F.lit(2)) for x, y in zip(counters(a), counters(b))]
+    return sum(squares[1:], squares[0]) * 100 <= F.greatest(a["n_words"], b["n_words"]) * NEAR * len(squares)
+
+
+def different_documents(rows: DataFrame) -> DataFrame:
+    """Adds document, a key that copies and near copies within a host share.
+
+    Of the texts of a host with the same smallest window (column ``family``), those nearly equal
+    to the first as a whole take its key. Pages that share only a long passage keep their own.
+    """
+    text = F.struct("text_key", "n_words", "sketch")
+    first = (
+        rows.groupBy(F.col("host").alias("first_host"), F.col("family").alias("first_family"))
+        .agg(F.min(text).alias("first"), F.max("text_key").alias("last_key"))
+        .where(F.col("first.text_key") != F.col("last_key"))
+        .drop("last_key")
+    )
+    same = F.col("host").eqNullSafe(F.col("first_host")) & (F.col("family") == F.col("first_family"))
+    near = near_copies(F.col("first"), text)
+    return (
+        rows.join(first, same, "left")
+        .withColumn("document", F.when(near, F.col("first.text_key")).otherwise(F.col("text_key")))
+        .drop("first_host", "first_family", "first")
+    )
+
+
 def repeated_words(rows: DataFrame) -> DataFrame:
     """Adds n_repeat_words, the words inside windows (column ``windows``) that occur twice or more.
 
@@ -60,9 +106,8 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_share: int = 5, m
 
     The base rules reject under ``min_words`` words, and over ``max_repeated`` percent of words
     in repeated 8-word windows. A line is boilerplate if over ``max_share`` percent of the
-    different documents of its host have it, and more than ``min_documents``. Copies say nothing about that, so documents count as
-    different by the smallest hash of their 8-word windows, which copies and most near
-    copies share. A document is depleted if boilerplate holds over ``max_removed`` percent
+    different documents of its host have it, and more than ``min_documents``. Copies say nothing about that, so copies and near copies
+    count as one document (see ``different_documents``). A document is depleted if boilerplate holds over ``max_removed`` percent
     of its words.
 
     A null text has no words. Null hosts are one host. Every row gives one row, also with a
@@ -95,14 +140,17 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_share: int = 5, m
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("family"),
+        word_sketch(F.col("words")).alias("sketch"),
         keyed.alias("lines"),
     )
     rows = store_and_reread(rows)
-    lines = rows.select("row", "host", "family", F.inline("lines"))
-    hosts = rows.groupBy(F.col("host").alias("of_host")).agg(F.count_distinct("family").alias("host_documents"))
+    lines = rows.select("row", "host", F.inline("lines"))
+    told_apart = different_documents(rows)
+    hosts = told_apart.groupBy(F.col("host").alias("of_host")).agg(F.count_distinct("document").alias("host_documents"))
     common = (
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("family").alias("documents"))
+        told_apart.select("host", "document", F.explode("lines.line").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count_distinct("document").alias("documents"))
         .where(F.col("documents") > min_documents)
         .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
         .where(F.col("documents") * 100 > F.col("host_documents") * max_share)
@@ -117,7 +165,7 @@ def judge_lines(docs: DataFrame, host_col: str = "source", max_share: int = 5, m
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated)
     depleted = F.col("n_removed_words") * 100 > F.col("n_words") * max_removed
     return (
-        rows.drop("lines", "family")
+        rows.drop("lines", "family", "sketch")
         .join(removed, "row", "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)).cast("long"))
         .withColumn("base_failed", base)
