@@ -39,16 +39,16 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts to little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes whole texts to little-endian unsigned 32-bit ids, adding no special tokens.
 
     Byte-level vocabularies never join a word with what follows the next space, so for
-    them the ids of words are kept and reused. Texts with other white space, and other
-    kinds of vocabulary, go through the tokenizer as a whole. The ids are the same.
+    them the ids of words are kept and reused. Texts with other white space or with a token
+    added to the vocabulary (such as an end mark, which has one id), and other kinds of
+    vocabulary, go through the tokenizer as a whole. The ids are the same.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
         before = parts.get("pre_tokenizer") or {}
@@ -59,6 +59,7 @@ class TextEncoder:
             and before.get("use_regex", True)
             and not parts["model"].get("dropout")
         )
+        self.added = [token["content"] for token in parts.get("added_tokens") or []]
         self.letters = _byte_letters()
         self.space = self.letters[ord(" ")]
         self.marks = {mark: self._whole(mark) for mark in ",.\n"}
@@ -95,7 +96,7 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
         first, *rest = text.split(" ")
         head = self._split(first) if first else b""
