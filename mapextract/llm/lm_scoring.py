@@ -2,85 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Both models see three UTF-8 bytes at a time: their shared vocabulary is the 256 bytes.
-TRIGRAMS = 1 << 24
+from mapextract.llm.line_rules import words_of
+from mapextract.sources.storage import store_and_reread
+
 #: Weight of the shorter context in each estimate.
 PRIOR = 8.0
-#: Bytes looked at together.
-CHUNK = 1 << 22
-
-
-def _trigrams(texts: list[bytes]) -> np.ndarray:
-    """Each byte with the two before it, as one number; zeros stand before a text."""
-    data = np.frombuffer(b"".join(b"\0\0" + t for t in texts), np.uint8).astype(np.int32)
-    keys = np.zeros(len(data), np.int32)
-    keys[2:] = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    inside = np.ones(len(data), bool)
-    starts = np.cumsum([0] + [len(t) + 2 for t in texts[:-1]])
-    inside[starts] = inside[starts + 1] = False
-    return keys[inside]
-
-
-def _parts(texts: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Texts in groups of bounded size; a longer text comes in parts, each of which counts for its row."""
-    held, size = [], 0
-    for *row, text in texts:
-        for at in range(0, max(len(text), 1), CHUNK):
-            part = text[at : at + CHUNK]
-            held.append((*row, part))
-            size += len(part)
-            if size >= CHUNK:
-                yield held
-                held, size = [], 0
-    if held:
-        yield held
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for row in zip(*(batch.column(i) for i in range(batch.num_columns))):
-            yield *(c.as_py() for c in row[:-1]), row[-1].as_buffer().to_pybytes()
-
-
-def count_trigrams(rows: DataFrame) -> DataFrame:
-    """How often each trigram is in all texts and in those of the target: trigram, n, n_target."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, TRIGRAMS), np.uint32)
-        for group in _parts(_rows(batches)):
-            for target in (False, True):
-                texts = [text for wanted, text in group if wanted == target and text]
-                if texts:
-                    keys, n = np.unique(_trigrams(texts), return_counts=True)
-                    counts[int(target), keys] += n.astype(np.uint32)
-        keys = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys), pa.array(counts[:, keys].sum(axis=0, dtype=np.int64)), pa.array(counts[1, keys].astype(np.int64))],
-            ["trigram", "n", "n_target"],
-        )
+#: The lower half of a pair, which is its second word.
+LOW = (1 << 32) - 1
+
 
-    counts = rows.select("target", "text").mapInArrow(count, "trigram long, n long, n_target long")
-    return counts.groupBy("trigram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+def with_pairs(rows: DataFrame) -> DataFrame:
+    """Replaces text by pairs: each word with the one before it, as two 32-bit hashes in one long.
+
+    Case does not count. Zero stands before the first word.
+    """
+    words = F.transform(words_of(F.lower("text")), lambda w: F.hash(w).cast("long").bitwiseAND(F.lit(LOW)))
+    before = F.concat(F.array(F.lit(0).cast("long")), "words")
+    # The last word stands before none, which gives null.
+    pairs = F.filter(F.zip_with(before, "words", lambda v, w: F.shiftleft(v, 32).bitwiseOR(w)), lambda p: p.isNotNull())
+    return rows.withColumn("words", words).withColumn("pairs", pairs).drop("text", "words")
+
+
+def count_pairs(rows: DataFrame) -> DataFrame:
+    """How often each pair of words is in all texts and in those of the target: pair, n, n_target."""
+    return (
+        with_pairs(rows.select("target", "text"))
+        .select("target", F.explode("pairs").alias("pair"))
+        .groupBy("pair")
+        .agg(F.count("*").alias("n"), F.count_if("target").alias("n_target"))
+    )
 
 
-def log_probabilities(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Log probability of each trigram's last byte after the other two, from all trigrams' counts.
+def pair_losses(counts: DataFrame) -> DataFrame:
+    """pair, target_loss and background_loss: less the log probability of a pair's second word after its first.
 
-    Each estimate leans on that of the next shorter context, down to equal chances.
+    Each estimate leans on that of the word alone, and that on equal chances for all words of the
+    vocabulary, which both models share.
     """
-    last, pair, context = keys & 255, keys & 65535, keys >> 8
-    ones = np.bincount(last, n, 256)
-    p = (ones + PRIOR / 256) / (ones.sum() + PRIOR)
-    pairs = np.bincount(pair, n, 65536)
-    p = (pairs + PRIOR * np.tile(p, 256)) / (np.repeat(pairs.reshape(256, 256).sum(axis=1), 256) + PRIOR)
-    return np.log((n + PRIOR * p[pair]) / (np.bincount(context, n, 65536)[context] + PRIOR))
+    sums = lambda key, to: counts.groupBy(key.alias(to)).agg(F.sum("n").alias(f"{to}_n"), F.sum("n_target").alias(f"{to}_n_target"))
+    second, first = F.col("pair").bitwiseAND(F.lit(LOW)), F.shiftrightunsigned("pair", 32)
+    words, contexts = store_and_reread(sums(second, "word")), store_and_reread(sums(first, "context"))
+    total = words.agg(F.count("*").alias("words"), F.sum("word_n").alias("n"), F.sum("word_n_target").alias("n_target")).first()
+
+    def loss(n: str) -> Column:
+        alone = (F.col(f"word_{n}") + PRIOR / max(total["words"], 1)) / ((total[n] or 0) + PRIOR)
+        return -F.log((F.col(n) + alone * PRIOR) / (F.col(f"context_{n}") + PRIOR))
+
+    return counts.join(words, second == F.col("word")).join(contexts, first == F.col("context")).select(
+        "pair", loss("n_target").cast("float").alias("target_loss"), loss("n").cast("float").alias("background_loss")
+    )
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -88,62 +61,28 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     One model learns from the documents whose doc_id is in ``targets``, the other from all
     of them. They are matched: the same order, vocabulary and smoothing. ``score`` is the mean
-    loss of a byte under the target's model less that under the other; the lower, the more a
-    document is like the target. Counts cover all texts. Models have at most 2**24 entries,
-    whatever the corpus, so they are sent to all tasks.
+    loss of a word under the target's model less that under the other; the lower, the more a
+    document is like the target. Both models know all words and pairs of words of the corpus. They are
+    one stored table, which grows with the corpus and is joined to the documents' pairs.
 
-    A null or empty text has no tokens and null losses. A null doc_id is in no target.
+    A null or blank text has no tokens and null losses. A null doc_id is in no target.
     Each row gives one row; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
     flagged = rows.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    counts = count_trigrams(flagged).toPandas()
-    keys = counts["trigram"].to_numpy(np.int64)
-    losses = [-log_probabilities(keys, counts[c].to_numpy(np.float64)).astype(np.float32) for c in ("n_target", "n")]
-    models = docs.sparkSession.sparkContext.broadcast((keys.astype(np.int32), losses))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, losses = models.value
-        place = np.zeros(TRIGRAMS, np.int32)
-        place[keys] = np.arange(len(keys))
-        open_row = None
-        numbered = ((i, doc, text) for i, (doc, text) in enumerate(_rows(batches)))
-        for group in _parts(numbered):
-            sizes = np.array([len(g[2]) for g in group])
-            sums = np.zeros((2, len(group)))
-            if sizes.sum():
-                at = place[_trigrams([g[2] for g in group if g[2]])]
-                starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-                for k in range(2):
-                    sums[k, sizes > 0] = np.add.reduceat(losses[k][at], starts, dtype=np.float64)
-            done = []
-            for (i, doc, _), size, a, b in zip(group, sizes.tolist(), *sums.tolist()):
-                if open_row and open_row[0] == i:
-                    open_row = (i, doc, open_row[2] + size, open_row[3] + a, open_row[4] + b)
-                else:
-                    done += [open_row] if open_row else []
-                    open_row = (i, doc, size, a, b)
-            if done:
-                yield _scores(done)
-        if open_row:
-            yield _scores([open_row])
-
-    return rows.mapInArrow(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+    losses = store_and_reread(pair_losses(store_and_reread(count_pairs(flagged))))
+    pairs = with_pairs(rows.withColumn("row", F.monotonically_increasing_id())).select(
+        "row", "doc_id", F.explode_outer("pairs").alias("pair")
     )
-
-
-def _scores(rows: list[tuple]) -> pa.RecordBatch:
-    mean = lambda total, n: total / n if n else None
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([r[1] for r in rows], pa.int64()),
-            pa.array([r[2] for r in rows], pa.int64()),
-            pa.array([mean(r[3], r[2]) for r in rows], pa.float64()),
-            pa.array([mean(r[4], r[2]) for r in rows], pa.float64()),
-            pa.array([mean(r[3] - r[4], r[2]) for r in rows], pa.float64()),
-        ],
-        ["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
+    return (
+        pairs.join(losses, "pair", "left")
+        .groupBy("row", "doc_id")
+        .agg(
+            F.count("pair").alias("n_tokens"),
+            F.avg("target_loss").alias("target_loss"),
+            F.avg("background_loss").alias("background_loss"),
+        )
+        .select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
     )
