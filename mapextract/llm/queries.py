@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapextract.llm import credentials, decontamination, line_rules, lm_scoring, packing, repeats, sharding, simhash, token_files
+from mapextract.llm import (
+    credentials, decontamination, line_rules, lm_scoring, packing, repeats, sharding, simhash, token_files, whitening,
+)
 from mapextract.sources.storage import scratch_path
 
 
@@ -84,3 +86,25 @@ def likeness_to_good_text(spark: SparkSession, path: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     labels = spark.read.parquet(f"{path.rstrip('/')}/labels.parquet")
     return lm_scoring.score_documents(documents(spark, path), labels.where("quality = 1"))
+
+
+def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, one row each.
+
+    Embeddings that are null or hold an entry that is null or not finite give no rows, nor does a
+    table whose embeddings are all equal. There are fewer components if the embeddings vary in fewer dimensions.
+    """
+    vectors = whitening.in_steps(spark.read.parquet(f"{path.rstrip('/')}/embeddings.parquet"))
+    fitted = whitening.fit_whitening(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    fit, error = fitted
+    explained = F.array(*[F.lit(e) for e in fit.explained])
+    return whitening.apply_whitening(vectors, fit).select(
+        F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
