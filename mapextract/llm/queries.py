@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.llm import (
-    credentials, decontamination, line_rules, lm_scoring, packing, repeats, sharding, simhash, token_files, whitening,
+    credentials, decontamination, line_rules, lm_scoring, mixing, packing, repeats, sharding, simhash, token_files, whitening,
 )
-from mapextract.sources.storage import scratch_path
+from mapextract.sources.storage import scratch_path, store_and_reread
 
 
 def documents(spark: SparkSession, path: str) -> DataFrame:
@@ -108,3 +108,12 @@ def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
         F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def mixed_sources(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources, half as large again as the corpus.
+
+    The sources weigh 5, 2 and 1 in turn, and no document is taken more than twice.
+    """
+    queue = store_and_reread(mixing.queue_by_weight(documents(spark, path)))
+    return mixing.words_taken(queue)
