@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.llm import (
-    credentials, decontamination, line_rules, lm_scoring, mixing, packing, repeats, sharding, simhash, token_files, whitening,
+    credentials, decontamination, line_rules, lm_scoring, mixing, packing, repeats, sharding, simhash, source_audit,
+    token_files, whitening,
 )
 from mapextract.sources.storage import scratch_path, store_and_reread
 
@@ -117,3 +118,8 @@ def mixed_sources(spark: SparkSession, path: str) -> DataFrame:
     """
     queue = store_and_reread(mixing.queue_by_weight(documents(spark, path)))
     return mixing.words_taken(queue)
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How far each two sources of a language lie apart, and the terms that set every source apart."""
+    return source_audit.audit_sources(documents(spark, path))
