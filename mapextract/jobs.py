@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.functions.geo import DEFAULT_CELL_SIZE, SAMPLE_BOX
-from mapextract.operators import graph, indexes, quality, stats
+from mapextract.operators import areas, graph, indexes, quality, stats
 from mapextract.operators.closure import nodes_of_ways
 from mapextract.operators.entities import changeset_authors as _authors
 from mapextract.operators.entities import collect_members as _members
 from mapextract.operators.entities import collect_way_nodes as _way_nodes
 from mapextract.operators.entities import nodes_by_box
 from mapextract.operators.roads import road_islands as _road_islands
-from mapextract.plans import batch, calls, extract, lookups, render, storage
+from mapextract.plans import batch, calls, extract, lookups, render, storage, tiles, way_storage
 from mapextract.sources.sinks import read_lines_in_order, write_document
 from mapextract.sources.storage import scratch_path, store_and_reread
 from mapextract.sources.tables import read_api_calls, scan_tables
@@ -93,6 +93,18 @@ def full_closure_extract(spark: SparkSession, path: str, box=SAMPLE_BOX) -> Data
     return render.entity_lines(t, closure).select("kind", "id", "line")
 
 
+def extract_by_tag(spark: SparkSession, path: str, key: str = "ref") -> DataFrame:
+    """All that carries a tag key, with the members and nodes it is made of."""
+    t = _t(spark, path)
+    closure = store_and_reread(graph.dependency_closure(t, graph.tagged_entities(t, key), holders=False))
+    return render.entity_lines(t, closure).select("kind", "id", "line")
+
+
+def area_rings(spark: SparkSession, path: str) -> DataFrame:
+    """The ways of every area joined into rings, closed or not."""
+    return areas.area_rings(_t(spark, path))
+
+
 def sample_box_benchmark(spark: SparkSession, path: str, box=SAMPLE_BOX, runs: int = 4) -> DataFrame:
     """Time the single-box extract once cold and then warm; one row per run."""
     import time
@@ -141,6 +153,12 @@ def tile_extracts(spark: SparkSession, path: str, cell_size: float = DEFAULT_CEL
     return batch.tile_extracts(_t(spark, path), cell_size)
 
 
+def refresh_tiles(spark: SparkSession, path: str, out: str | None = None, since: str = "2026-09-01 00:00:00",
+                  cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Renew the stored documents of those tiles that edits since a time have reached."""
+    return tiles.refresh_tiles(_t(spark, path), out or scratch_path(spark, "tiles"), since, cell_size)
+
+
 # --- call log -----------------------------------------------------------------------
 
 def validate_map_calls(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
@@ -470,10 +488,26 @@ def validate_tables(spark: SparkSession, path: str, quarantine: str | None = Non
     return quality.validate_tables(_t(spark, path), quarantine or scratch_path(spark, "table-quarantine"))
 
 
-def ways_crossing_box(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
-    from mapextract.operators.crossing import ways_crossing_box as _crossing
+def ways_crossing_box(spark: SparkSession, path: str, out: str | None = None, box=SAMPLE_BOX) -> DataFrame:
+    """Store the ways by cell under ``out``, a new folder, and find those that cross a box. For more boxes, call
+    ``plans.way_storage.stored_ways_crossing_box`` on the same folder."""
+    t, out = _t(spark, path), out or scratch_path(spark, "ways-by-cell")
+    way_storage.store_ways(t, out)
+    return way_storage.stored_ways_crossing_box(spark, out, t.ways, box)
+
+
+def way_index_by_cell(spark: SparkSession, path: str, out: str | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Store an index of ways by the grid cells that their bounds cover; returns the stored rows."""
+    out = out or scratch_path(spark, "way-index")
+    way_storage.write_way_index(stats.way_bounds(_t(spark, path)), out, cell_size)
+    return way_storage.read_way_index(spark, out)
+
 
-    return _crossing(_t(spark, path), box)
+def way_node_layout(spark: SparkSession, path: str, out: str | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Store the way-node rows by the grid cell of their node; returns the stored rows."""
+    out = out or scratch_path(spark, "way-node-layout")
+    way_storage.write_way_nodes(_t(spark, path), out, cell_size)
+    return way_storage.read_way_nodes(spark, out)
 
 
 def call_latency_model(spark: SparkSession, path: str) -> DataFrame:

@@ -22,19 +22,18 @@ def segment_touches_box(x1: Column, y1: Column, x2: Column, y2: Column, w: float
     return ok & (t0 <= t1)
 
 
-def ways_crossing_box(t: MapTables, box) -> DataFrame:
-    """(id) of visible ways with no point inside the box but a segment touching it.
+def ways_through_box(points: DataFrame, box) -> DataFrame:
+    """(id) of ways with no point inside the box but a segment touching it.
 
-    Segments come from a window over each way's points in sequence order. Only
+    ``points`` has way_id, sequence_id and the node's latitude and longitude in fixed point; repeated rows
+    count once. Segments come from a window over each way's points in sequence order. Only
     segments whose own bounding box overlaps the box reach the exact clipping test.
     """
     w, s, e, n = as_bbox(box).ordered
-    pos = t.nodes.select(F.col("id").alias("node_id"), decode("longitude").alias("x"), decode("latitude").alias("y"))
-    visible = t.ways.where(F.col("visible")).select(F.col("id").alias("way_id"))
-    pts = t.way_nodes.join(visible, "way_id", "left_semi").distinct().join(pos, "node_id")
     order = Window.partitionBy("way_id").orderBy("sequence_id")
-    seg = pts.select(
-        "way_id", "x", "y", F.lag("x").over(order).alias("px"), F.lag("y").over(order).alias("py")
+    seg = (
+        points.select("way_id", "sequence_id", decode("longitude").alias("x"), decode("latitude").alias("y")).distinct()
+        .select("way_id", "x", "y", F.lag("x").over(order).alias("px"), F.lag("y").over(order).alias("py"))
     )
     inside = F.col("x").between(w, e) & F.col("y").between(s, n)
     overlaps = (
@@ -47,3 +46,10 @@ def ways_crossing_box(t: MapTables, box) -> DataFrame:
         F.max(inside.cast("int")).alias("has_inside"), F.max(touches.cast("int")).alias("touches")
     )
     return per_way.where((F.col("has_inside") == 0) & (F.col("touches") == 1)).select(F.col("way_id").alias("id"))
+
+
+def ways_crossing_box(t: MapTables, box) -> DataFrame:
+    """(id) of visible ways that pass through the box without a point inside; reads all ways."""
+    places = t.nodes.select(F.col("id").alias("node_id"), "latitude", "longitude")
+    visible = t.ways.where("visible").select(F.col("id").alias("way_id"))
+    return ways_through_box(t.way_nodes.join(visible, "way_id", "left_semi").join(places, "node_id"), box)

@@ -139,9 +139,9 @@ def relation_bounds(t: MapTables) -> DataFrame:
 KIND_OF_MEMBER = {"Node": "node", "Way": "way", "Relation": "relation"}
 
 
-def dependency_closure(t: MapTables, start: DataFrame) -> DataFrame:
+def dependency_closure(t: MapTables, start: DataFrame, holders: bool = True) -> DataFrame:
     """Fixpoint of (kind, id): members of included relations, nodes of included ways,
-    and every relation holding an included entity."""
+    and with ``holders`` every relation holding an included entity."""
     kind_of = F.when(F.col("member_type") == "Node", "node").when(F.col("member_type") == "Way", "way").when(
         F.col("member_type") == "Relation", "relation"
     )
@@ -157,9 +157,19 @@ def dependency_closure(t: MapTables, start: DataFrame) -> DataFrame:
         up = members.join(
             frontier.select(F.col("kind").alias("mkind"), F.col("id").alias("member_id")), ["mkind", "member_id"]
         ).select(F.lit("relation").alias("kind"), F.col("relation_id").alias("id"))
-        nxt = _cut(down.unionByName(way_nodes).unionByName(up).distinct().join(known, ["kind", "id"], "left_anti"))
+        found = down.unionByName(way_nodes)
+        nxt = _cut((found.unionByName(up) if holders else found).distinct().join(known, ["kind", "id"], "left_anti"))
         if nxt.isEmpty():
             break
         known = known.unionByName(nxt)
         frontier = nxt
     return known
+
+
+def tagged_entities(t: MapTables, key: str) -> DataFrame:
+    """(kind, id) of every visible node, way and relation with a tag whose key is exactly ``key``."""
+    parts = []
+    for kind, heads, tags in (("node", t.nodes, t.node_tags), ("way", t.ways, t.way_tags), ("relation", t.relations, t.relation_tags)):
+        ids = tags.where(F.col("k") == key).select(F.col(f"{kind}_id").alias("id")).distinct()
+        parts.append(heads.where("visible").select("id").join(ids, "id").select(F.lit(kind).alias("kind"), "id"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

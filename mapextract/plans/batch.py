@@ -8,11 +8,11 @@ joined back to the boxes, then to the calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapextract.functions import xml
-from mapextract.functions.geo import DEFAULT_CELL_SIZE, decode
+from mapextract.functions.geo import DEFAULT_CELL_SIZE, cell_x, cell_y, decode
 from mapextract.operators.closure import ExtractSets, expand, nodes_with_changeset
 from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
 from mapextract.operators.spatial import nodes_in_boxes, points_in_boxes
@@ -39,7 +39,7 @@ def batch_sets(t: MapTables, boxes: DataFrame, profile: str = "modular", key: st
     return expand(t, seed, [key], profile, cut_lineage, seed_checked=profile == "modular")
 
 
-def _entity_lines(sets: ExtractSets, t: MapTables, pairs_to: DataFrame | None = None,
+def entity_lines_of(sets: ExtractSets, t: MapTables, pairs_to: DataFrame | None = None,
                   to_key: str = "call_id") -> DataFrame:
     """(key, section, id, line): every entity rendered once and joined to its requests.
 
@@ -71,7 +71,7 @@ def map_extract_batch(t: MapTables, calls: DataFrame, profile: str = "modular")
     valid = valid_map_calls(calls)
     boxes, call_boxes = distinct_boxes(valid)
     sets = batch_sets(t, boxes, profile)
-    entity = _entity_lines(sets, t, call_boxes).select("call_id", "section", "id", "line")
+    entity = entity_lines_of(sets, t, call_boxes).select("call_id", "section", "id", "line")
     header = xml.header_line()
     framing = (
         valid.select("call_id", F.lit(HEADER).alias("section"), F.lit(header).alias("line"))
@@ -170,42 +170,36 @@ def entity_call_counts(t: MapTables, calls: DataFrame) -> DataFrame:
     )
 
 
+def tile_corners(cell_size: float = DEFAULT_CELL_SIZE) -> list[Column]:
+    """minlon, minlat, maxlon and maxlat of the tile cx, cy."""
+    return [(F.col(c) + step) * cell_size - offset for step in (0, 1) for c, offset in (("cx", 180.0), ("cy", 90.0))]
+
+
 def tile_boxes(t: MapTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Tiles: cells holding at least one visible node, as boxes keyed by tile."""
-    cx = F.floor((decode("longitude") + 180.0) / cell_size).cast("int")
-    cy = F.floor((decode("latitude") + 90.0) / cell_size).cast("int")
-    cells = t.nodes.where(F.col("visible")).select(cx.alias("cx"), cy.alias("cy")).distinct()
-    return cells.select(
-        "cx", "cy",
-        (F.col("cx") * cell_size - 180.0).alias("minlon"),
-        (F.col("cy") * cell_size - 90.0).alias("minlat"),
-        ((F.col("cx") + 1) * cell_size - 180.0).alias("maxlon"),
-        ((F.col("cy") + 1) * cell_size - 90.0).alias("maxlat"),
+    cells = t.nodes.where("visible").select(
+        cell_x(decode("longitude"), cell_size).alias("cx"), cell_y(decode("latitude"), cell_size).alias("cy")
+    )
+    return cells.distinct().select(
+        "cx", "cy", *[c.alias(name) for c, name in zip(tile_corners(cell_size), ("minlon", "minlat", "maxlon", "maxlat"))]
     )
 
 
-def tile_extracts(t: MapTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """(cx, cy, nodes, ways, relations): line counts of every tile's extract, in one job.
+def tiles_of_nodes(nodes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """``nodes`` with the cx, cy of each tile whose box holds them. A node on an edge is in both tiles, as a map call would have it."""
 
-    A node on a tile edge belongs to both tiles, exactly as a map call on that box
-    would return it. Each node is tested only against its own and adjacent cells.
-    """
-    tiles = tile_boxes(t, cell_size)
-    lon = decode("longitude")
-    lat = decode("latitude")
-    own_x = F.floor((lon + 180.0) / cell_size).cast("int")
-    own_y = F.floor((lat + 90.0) / cell_size).cast("int")
-    near = (
-        t.nodes.where(F.col("visible"))
-        .select("id", "changeset_id", "latitude", "longitude", own_x.alias("x"), own_y.alias("y"))
-        .withColumn("cx", F.explode(F.array(F.col("x") - 1, F.col("x"), F.col("x") + 1)))
-        .withColumn("cy", F.explode(F.array(F.col("y") - 1, F.col("y"), F.col("y") + 1)))
-    )
-    seed = (
-        near.join(tiles, ["cx", "cy"])
-        .where(lon.between(F.col("minlon"), F.col("maxlon")) & lat.between(F.col("minlat"), F.col("maxlat")))
-        .select("cx", "cy", "id", "changeset_id")
-    )
+    def around(degrees: Column, offset: float, own: Column) -> Column:
+        inside = lambda c: degrees.between(c * cell_size - offset, (c + 1) * cell_size - offset)
+        return F.explode(F.filter(F.array(own - 1, own, own + 1), inside))
+
+    lon, lat = decode("longitude"), decode("latitude")
+    return nodes.withColumn("cx", around(lon, 180.0, cell_x(lon, cell_size))).withColumn("cy", around(lat, 90.0, cell_y(lat, cell_size)))
+
+
+def tile_extracts(t: MapTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """(cx, cy, nodes, ways, relations): line counts of every tile's extract, in one job."""
+    tiles = tile_boxes(t, cell_size).select("cx", "cy")
+    seed = tiles_of_nodes(t.nodes.where("visible"), cell_size).join(tiles, ["cx", "cy"]).select("cx", "cy", "id", "changeset_id")
     sets = expand(t, seed, ["cx", "cy"], cut=store_and_reread)
     counts = _count_by_kind(_line_ids(sets, t), ["cx", "cy"])
     return tiles.join(counts, ["cx", "cy"], "left").select(

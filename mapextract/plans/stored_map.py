@@ -1,70 +1,53 @@
 """A stored copy of the map from which any number of boxes can be answered cheaply.
 
-Nodes are stored by grid cell. Way-node rows carry the cell of their node, so the cells
-that hold the other nodes of a box's ways are known before any node is read.
+Nodes and way-node rows are stored by grid cell, and an index tells how far the ways of a cell reach,
+so the cells that hold the other nodes of a box's ways are known before any of them is read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.functions.geo import DEFAULT_CELL_SIZE, SAMPLE_BOX, as_bbox
 from mapextract.plans.extract import NODES, RELATIONS, WAYS, map_extract
-from mapextract.plans.storage import (
-    ID_COLUMNS, NODE_LAYOUT_DDL, TILE_CELLS, read_spatial_layout, with_cells, write_spatial_layout,
+from mapextract.plans.storage import ID_COLUMNS, NODE_LAYOUT_DDL, cells_of_box, in_areas, read_spatial_layout, write_spatial_layout
+from mapextract.plans.way_storage import (
+    WAY_INDEX, WAY_POINTS, areas_of_cells, areas_of_ways, read_way_index, read_way_nodes, store_ways,
 )
-from mapextract.schema import TABLE_DDL
-from mapextract.sources.tables import MapTables, scan_tables, table_path
+from mapextract.sources.storage import store_and_reread
+from mapextract.sources.tables import MapTables, scan_some_tables, table_path
+
+#: Tables that are stored by cell and not by id.
+BY_CELL = ["current_nodes", "current_way_nodes"]
 
 
 def store_map(t: MapTables, path: str, cell_size: float = DEFAULT_CELL_SIZE) -> None:
     """Write the ten tables, with all rows, into the new folder ``path``."""
-    write_spatial_layout(t.nodes, table_path(path, "current_nodes"), cell_size, mode="error")
-    cells = with_cells(t.nodes, cell_size).select(F.col("id").alias("node_id"), "cx", "cy")
-    tables = dict(t.replace(current_way_nodes=t.way_nodes.join(cells, "node_id", "left")).items())
-    del tables["current_nodes"]
-    for name, df in tables.items():
-        key = ID_COLUMNS[name]
-        df.repartitionByRange(key).sortWithinPartitions(key).write.parquet(table_path(path, name))
-
-
-def _in_cells(x0: int, x1: int, y0: int, y1: int) -> Column:
-    """Nodes in a range of cells: whole folders are skipped first, then row groups."""
-    return (
-        F.col("tile_x").between(x0 // TILE_CELLS, x1 // TILE_CELLS)
-        & F.col("tile_y").between(y0 // TILE_CELLS, y1 // TILE_CELLS)
-        & F.col("cx").between(x0, x1)
-        & F.col("cy").between(y0, y1)
-    )
+    write_spatial_layout(t.nodes, table_path(path, "current_nodes"), cell_size)
+    store_ways(t, path, cell_size)
+    for name, df in t.items():
+        if name not in BY_CELL:
+            key = ID_COLUMNS[name]
+            df.repartitionByRange(key).sortWithinPartitions(key).write.parquet(table_path(path, name))
 
 
 def tables_for_box(spark: SparkSession, path: str, box=SAMPLE_BOX, cell_size: float = DEFAULT_CELL_SIZE) -> MapTables:
-    """The stored tables, with only those nodes that the box's document may need.
+    """The stored tables, with only those nodes and way-node rows that the box's document may need.
 
-    These lie in the box or on a way with a node in it. Their cells are summed up per
-    column of folders, of which the world has 72 at the default cell size, so the driver
-    gets few rows whatever the size of the map or the box.
+    These lie in the box or on a way with a node in it. Way-node rows without a node are all kept, as ways list them too.
     """
-    nodes_path = table_path(path, "current_nodes")
-    inside = read_spatial_layout(spark, nodes_path, box, cell_size).where("visible")
-    refs = spark.read.schema(TABLE_DDL["current_way_nodes"] + ", cx INT, cy INT").parquet(
-        table_path(path, "current_way_nodes")
-    )
-    ways = refs.join(inside.select(F.col("id").alias("node_id")), "node_id").select("way_id").distinct()
-    on_ways = refs.join(ways, "way_id").where(F.col("cx").isNotNull()).select("cx", "cy")
-    areas = (
-        on_ways.unionByName(inside.select("cx", "cy"))
-        .groupBy(F.floor(F.col("cx") / TILE_CELLS))
-        .agg(F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy"))
-        .collect()
-    )
-    needed = reduce(or_, [_in_cells(*area[1:]) for area in areas], F.lit(False))
-    nodes = spark.read.schema(NODE_LAYOUT_DDL).parquet(nodes_path).where(needed)
-    return scan_tables(spark, path).replace(current_nodes=nodes.drop("cx", "cy", "tile_x", "tile_y"))
+    nodes_path, refs_path = table_path(path, "current_nodes"), table_path(path, WAY_POINTS)
+    own = [area for area in [cells_of_box(box, cell_size)] if area]
+    inside = read_spatial_layout(spark, nodes_path, box, cell_size).where("visible").select(F.col("id").alias("node_id"))
+    ways = store_and_reread(read_way_nodes(spark, refs_path, own).join(inside, "node_id").select("way_id").distinct())
+    reach = read_way_index(spark, table_path(path, WAY_INDEX), box, cell_size).join(ways, "way_id")
+    on_ways = read_way_nodes(spark, refs_path, areas_of_ways(reach, cell_size)).join(ways, "way_id")
+    areas = own + areas_of_cells(on_ways)
+    folder, cell = in_areas(areas)
+    nodes = spark.read.schema(NODE_LAYOUT_DDL).parquet(nodes_path).where(folder & cell).drop("cx", "cy", "tile_x", "tile_y")
+    refs = read_way_nodes(spark, refs_path, areas, lost=True).drop("cx", "cy")
+    return scan_some_tables(spark, path, current_nodes=nodes, current_way_nodes=refs)
 
 
 def extract_from_stored_map(spark: SparkSession, path: str, box=SAMPLE_BOX,

@@ -90,9 +90,14 @@ def read_table(spark: SparkSession, path: str, name: str, ddl: str, required: li
 
 
 def scan_tables(spark: SparkSession, path: str, check_columns: bool = True) -> MapTables:
-    """Read the ten map tables under ``path`` (each ``<name>.parquet``).
+    """Read the ten map tables under ``path`` (each ``<name>.parquet``)."""
+    return scan_some_tables(spark, path, check_columns)
 
-    The ten footer checks are independent driver-side reads and run in parallel.
+
+def scan_some_tables(spark: SparkSession, path: str, check_columns: bool = True, **known: DataFrame) -> MapTables:
+    """The ten map tables: those ``known``, and the others read from ``path``.
+
+    The footer checks are independent driver-side reads and run in parallel.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -101,8 +106,8 @@ def scan_tables(spark: SparkSession, path: str, check_columns: bool = True) -> M
         return name, read_table(spark, path, name, ddl, REQUIRED_COLUMNS[name] if check_columns else None)
 
     with ThreadPoolExecutor(max_workers=len(TABLE_DDL)) as pool:
-        tables = dict(pool.map(one, TABLE_DDL.items()))
-    return MapTables(**tables)
+        tables = dict(pool.map(one, [item for item in TABLE_DDL.items() if item[0] not in known]))
+    return MapTables(**tables, **known)
 
 
 def read_api_calls(spark: SparkSession, path: str) -> DataFrame:

@@ -121,11 +121,11 @@ def map_extract_stream(spark: SparkSession, tables_path: str, source: str, out:
 
 def layout_stream(spark: SparkSession, source: str, out: str, checkpoint: str, cell_size: float = 0.05) -> DataFrame:
     """Append arriving node rows to the cell-partitioned layout (file sink, exactly once)."""
-    from mapextract.plans.storage import read_spatial_layout, with_layout_columns
+    from mapextract.plans.storage import read_spatial_layout, with_cells, with_folders
 
     nodes = read_stream(spark, source, TABLE_DDL["current_nodes"])
     run_available(
-        with_layout_columns(nodes, cell_size)
+        with_folders(with_cells(nodes, cell_size))
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("tile_x", "tile_y")
