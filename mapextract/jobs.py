@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from mapextract.functions.geo import DEFAULT_CELL_SIZE, SAMPLE_BOX
 from mapextract.operators import areas, graph, indexes, quality, stats
-from mapextract.operators.closure import nodes_of_ways
 from mapextract.operators.entities import changeset_authors as _authors
 from mapextract.operators.entities import collect_members as _members
 from mapextract.operators.entities import collect_way_nodes as _way_nodes
-from mapextract.operators.entities import nodes_by_box
 from mapextract.operators.roads import road_islands as _road_islands
 from mapextract.plans import batch, calls, extract, lookups, render, storage, tiles, way_storage
+from mapextract.plans.one_box import nodes_by_box
 from mapextract.sources.sinks import read_lines_in_order, write_document
 from mapextract.sources.storage import scratch_path, store_and_reread
 from mapextract.sources.tables import read_api_calls, scan_tables
@@ -64,15 +63,11 @@ def get_nodes_by_box(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFram
 
 
 def completion_nodes(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
+    """Nodes that a box's ways have beyond those in the box, and whether each exists."""
     t = _t(spark, path)
-    sets = extract.extract_sets(t, box)
-    found = t.nodes.select("id", F.lit(True).alias("e"))
-    return (
-        nodes_of_ways(t, sets.ways, [])
-        .join(sets.direct, "id", "left_anti")
-        .join(found, "id", "left")
-        .select(F.col("id").alias("node_id"), F.coalesce(F.col("e"), F.lit(False)).alias("exists"))
-    )
+    added = store_and_reread(extract.extract_sets(t, box).completion)
+    found = t.nodes.select("id").join(added, "id", "left_semi").select("id", F.lit(True).alias("e"))
+    return added.join(found, "id", "left").select(F.col("id").alias("node_id"), F.coalesce(F.col("e"), F.lit(False)).alias("exists"))
 
 
 def write_osm_xml(spark: SparkSession, path: str, out: str | None = None, box=SAMPLE_BOX) -> DataFrame:

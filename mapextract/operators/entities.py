@@ -134,14 +134,6 @@ def assemble_relations(t: MapTables, ids: DataFrame | None = None, authors: Data
     )
 
 
-def nodes_by_box(t: MapTables, box) -> DataFrame:
-    """Visible nodes in a box whose changeset exists, with author and tags."""
-    from mapextract.functions.geo import in_box
-
-    ids = t.nodes.where(F.col("visible") & in_box(box)).select("id")
-    return assemble_nodes(t, ids).where(F.col("visible")).select(*NODE_COLUMNS)
-
-
 def lookup(kind: str, t: MapTables, ids: DataFrame | None = None) -> DataFrame:
     """Zero or one typed row per id, visible or not."""
     if kind == "node":

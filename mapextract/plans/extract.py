@@ -6,48 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.functions import xml
-from mapextract.functions.geo import BBox, SAMPLE_BOX, as_bbox, in_box
-from mapextract.operators.closure import ExtractSets, expand
+from mapextract.functions.geo import BBox, SAMPLE_BOX, as_bbox
+from mapextract.operators.closure import ExtractSets
 from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
+from mapextract.plans.one_box import narrow_to_box
 from mapextract.schema import NODE_COLUMNS, RELATION_COLUMNS, WAY_COLUMNS
-from mapextract.sources.storage import cut_lineage, store_and_reread
 from mapextract.sources.tables import MapTables
 
 # Document sections, in output order.
 HEADER, BOUNDS, NODES, WAYS, RELATIONS, FOOTER = range(6)
 
 
-def box_seed(t: MapTables, box: BBox) -> DataFrame:
-    """Visible nodes inside one box, with the integer range pushed to the scan."""
-    return t.nodes.where(F.col("visible") & in_box(box)).select("id", "changeset_id")
+def extract_sets(t: MapTables, box: BBox | tuple = SAMPLE_BOX, profile: str = "modular") -> ExtractSets:
+    """The id sets of one box."""
+    return narrow_to_box(t, as_bbox(box), profile)[0]
 
 
-def extract_sets(t: MapTables, box: BBox | tuple = SAMPLE_BOX, profile: str = "modular",
-                 materialize: bool = True) -> ExtractSets:
-    """The id sets of one box. With ``materialize`` each set is computed once and
-    stored, so its many uses reuse it and small sets are broadcast."""
-    return expand(t, box_seed(t, as_bbox(box)), [], profile, store_and_reread if materialize else (lambda df: df))
+def extract_entities(t: MapTables, box: BBox | tuple = SAMPLE_BOX,
+                     profile: str = "modular") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed nodes, ways and relations of a single-box extract (only those with a line)."""
+    return _assembled(narrow_to_box(t, as_bbox(box), profile)[1])
 
 
-def extract_entities(sets: ExtractSets, t: MapTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed nodes, ways and relations of a single-box extract (only those with a line)."""
-    authors = changeset_authors(t)
-    nodes = assemble_nodes(t, sets.nodes, authors).select(*NODE_COLUMNS)
-    ways = assemble_ways(t, sets.ways, authors).select(*WAY_COLUMNS)
-    relations = assemble_relations(t, sets.relations, authors).select(*RELATION_COLUMNS)
-    return nodes, ways, relations
+def _assembled(few: MapTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    authors = changeset_authors(few)
+    return (
+        assemble_nodes(few, None, authors).select(*NODE_COLUMNS),
+        assemble_ways(few, None, authors).select(*WAY_COLUMNS),
+        assemble_relations(few, None, authors).select(*RELATION_COLUMNS),
+    )
 
 
 def extract_nodes(t: MapTables, box=SAMPLE_BOX, profile: str = "modular") -> DataFrame:
-    return extract_entities(extract_sets(t, box, profile), t)[0]
+    return extract_entities(t, box, profile)[0]
 
 
 def extract_ways(t: MapTables, box=SAMPLE_BOX, profile: str = "modular") -> DataFrame:
-    return extract_entities(extract_sets(t, box, profile), t)[1]
+    return extract_entities(t, box, profile)[1]
 
 
 def extract_relations(t: MapTables, box=SAMPLE_BOX, profile: str = "modular") -> DataFrame:
-    return extract_entities(extract_sets(t, box, profile), t)[2]
+    return extract_entities(t, box, profile)[2]
 
 
 def render_lines(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
@@ -73,8 +72,7 @@ def map_extract(t: MapTables, box=SAMPLE_BOX, profile: str = "modular", generato
     Order the rows by (section, id) to get the document; ``write_osm_xml`` does so.
     """
     box = as_bbox(box)
-    sets = extract_sets(t, box, profile)
-    nodes, ways, relations = extract_entities(sets, t)
+    nodes, ways, relations = extract_entities(t, box, profile)
     spark = t.nodes.sparkSession
     return (
         framing_lines(spark, box, generator)
@@ -95,8 +93,9 @@ def extract_stats(t: MapTables, box=SAMPLE_BOX) -> DataFrame:
     box = as_bbox(box)
     parts = []
     for profile in ("modular", "monolithic"):
-        sets = extract_sets(t, box, profile)
-        nodes, ways, relations = extract_entities(sets, t)
+        sets, few = narrow_to_box(t, box, profile)
+        lines = [heads.join(few.changesets.select(F.col("id").alias("changeset_id")), "changeset_id", "left_semi")
+                 for heads in (few.nodes, few.ways, few.relations)]
         completion = sets.nodes.join(sets.direct, "id", "left_anti")
         labelled = [
             ("direct_nodes", sets.direct),
@@ -104,9 +103,7 @@ def extract_stats(t: MapTables, box=SAMPLE_BOX) -> DataFrame:
             ("completion_nodes", completion),
             ("first_relation_ids", sets.first_relations),
             ("relation_ids", sets.relations),
-            ("node_lines", nodes),
-            ("way_lines", ways),
-            ("relation_lines", relations),
+            *zip(("node_lines", "way_lines", "relation_lines"), lines),
         ]
         for step, df in labelled:
             parts.append(df.select(F.lit(profile).alias("profile"), F.lit(step).alias("step"), "id"))
