@@ -2,8 +2,9 @@
 
 These are the entry points a scheduler calls; each reads the tables it needs
 with fixed schemas and returns the result DataFrame. Jobs that write take an
-new output folder; when none is given they write under the session's shared
-checkpoint folder (``spark.checkpoint.dir``). None replaces what is already stored.
+output folder; when none is given they write under the session's shared
+checkpoint folder (``spark.checkpoint.dir``). Nothing that is stored is deleted: documents,
+snapshots, tiles and merged nodes are written as versions, of which readers take the newest, and other jobs need a new folder.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from mapextract.operators.entities import changeset_authors as _authors
 from mapextract.operators.entities import collect_members as _members
 from mapextract.operators.entities import collect_way_nodes as _way_nodes
 from mapextract.operators.roads import road_islands as _road_islands
-from mapextract.plans import batch, calls, extract, lookups, render, storage, tiles, way_storage
+from mapextract.operators.tile_ranges import tile_ranges
+from mapextract.plans import batch, calls, extract, lookups, render, size_sketches, storage, tiles, way_storage
+from mapextract.plans.calls import invalid_map_calls
 from mapextract.plans.one_box import nodes_by_box
 from mapextract.sources.sinks import read_lines_in_order, write_document
 from mapextract.sources.storage import scratch_path, store_and_reread
 from mapextract.sources.tables import read_api_calls, scan_tables
+from mapextract.sources.versions import point_table, replace_version, versions
 
 
 def _t(spark: SparkSession, path: str):
@@ -30,8 +34,11 @@ def _t(spark: SparkSession, path: str):
 
 # --- single-box extract -------------------------------------------------------------
 
-def map_extract(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
-    return extract.map_extract(_t(spark, path), box)
+def map_extract(spark: SparkSession, path: str, box=SAMPLE_BOX, out: str | None = None) -> DataFrame:
+    """The map document of a box, also written as text in its order."""
+    lines = store_and_reread(extract.map_extract(_t(spark, path), box))
+    replace_version(spark, out or scratch_path(spark, "document"), lambda version: write_document(lines, version))
+    return lines
 
 
 def map_extract_monolithic(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
@@ -72,8 +79,8 @@ def completion_nodes(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFram
 
 def write_osm_xml(spark: SparkSession, path: str, out: str | None = None, box=SAMPLE_BOX) -> DataFrame:
     out = out or scratch_path(spark, "osm-xml")
-    write_document(extract.map_extract(_t(spark, path), box), out)
-    return read_lines_in_order(spark, out)
+    document = extract.map_extract(_t(spark, path), box)
+    return read_lines_in_order(spark, replace_version(spark, out, lambda version: write_document(document, version)))
 
 
 def full_closure_extract(spark: SparkSession, path: str, box=SAMPLE_BOX) -> DataFrame:
@@ -116,8 +123,17 @@ def sample_box_benchmark(spark: SparkSession, path: str, box=SAMPLE_BOX, runs: i
 
 # --- many requests ------------------------------------------------------------------
 
-def map_extract_batch(spark: SparkSession, path: str) -> DataFrame:
-    return batch.map_extract_batch(_t(spark, path), read_api_calls(spark, path))
+def map_extract_batch(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The map document of every valid call. With ``out``, a new folder, each is also written as text in its call's
+    folder under ``documents``, and the ids of unusable calls under ``invalid``."""
+    calls = read_api_calls(spark, path)
+    lines = batch.map_extract_batch(_t(spark, path), calls)
+    if out:
+        lines, order = store_and_reread(lines), ["call_id", "section", "id"]
+        ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("call_id", "line")
+        ordered.write.partitionBy("call_id").text(f"{out.rstrip('/')}/documents")
+        invalid_map_calls(calls).write.parquet(f"{out.rstrip('/')}/invalid")
+    return lines
 
 
 def map_extract_monolithic_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +149,8 @@ def extract_sizes_per_call(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_extract_lines(spark: SparkSession, path: str) -> DataFrame:
-    return batch.approx_extract_lines(_t(spark, path), read_api_calls(spark, path))
+    """An estimate of every map call's document size, from sketches by grid cell."""
+    return size_sketches.estimate_sizes(_t(spark, path), read_api_calls(spark, path))
 
 
 def entity_call_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -167,6 +184,11 @@ def bounds_xml(spark: SparkSession, path: str) -> DataFrame:
     return calls.bounds_lines(read_api_calls(spark, path))
 
 
+def box_tile_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """The runs of the nodes' tile number that every valid map call's box covers."""
+    return tile_ranges(calls.valid_map_calls(read_api_calls(spark, path)), "call_id")
+
+
 def call_status_report(spark: SparkSession, path: str) -> DataFrame:
     return calls.call_status_report(read_api_calls(spark, path))
 
@@ -455,14 +477,27 @@ def quarantine_map_files(spark: SparkSession, path: str, out: str | None = None)
     return bad
 
 
-def merge_imported_nodes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Upsert imported nodes into the node table, written as a new version at ``out``."""
+def merge_imported_nodes(spark: SparkSession, path: str, out: str | None = None, table: str | None = None) -> DataFrame:
+    """Upsert imported nodes into the node table stored under ``out``, which starts as a copy of the current nodes.
+
+    Readers see the merged table once it is complete, and until then the one before; ``table`` names a catalog table that
+    is to show it. An import that has been merged before writes nothing.
+    """
     from mapextract.sources.osm_xml import imported_nodes, merge_nodes
 
-    merged = merge_nodes(_t(spark, path).nodes, imported_nodes(_parsed(spark, path)))
     out = out or scratch_path(spark, "merged-nodes")
-    merged.write.parquet(out)
-    return spark.read.schema(merged.schema).parquet(out)
+    nodes, imported = _t(spark, path).nodes, store_and_reread(imported_nodes(_parsed(spark, path)))
+    stored = versions(spark, out)
+    current = spark.read.schema(nodes.schema).parquet(stored[-1]) if stored else nodes
+    held = current.select("id", F.col("version").alias("held")).join(imported, "id")
+    news = imported.join(held.where("held >= version").select("id"), "id", "left_anti")
+    if stored and news.isEmpty():
+        version = stored[-1]
+    else:
+        version = replace_version(spark, out, lambda new: merge_nodes(current, imported).write.parquet(new))
+    if table:
+        point_table(spark, table, version, nodes.schema)
+    return spark.read.schema(nodes.schema).parquet(version)
 
 
 def xml_roundtrip(spark: SparkSession, path: str) -> DataFrame:

@@ -146,12 +146,6 @@ def extract_sizes_per_call(t: MapTables, calls: DataFrame, profile: str = "modul
     return out.withColumn("objects", F.col("nodes") + F.col("ways") + F.col("relations"))
 
 
-def approx_extract_lines(t: MapTables, calls: DataFrame) -> DataFrame:
-    """(call_id, est_objects): document size from id sets only, with no entity assembly,
-    tag nesting or rendering; exact, and far cheaper than building the documents."""
-    return extract_sizes_per_call(t, calls).select("call_id", F.col("objects").alias("est_objects"))
-
-
 def entity_call_counts(t: MapTables, calls: DataFrame) -> DataFrame:
     """(kind, id, calls): how many valid map calls return each entity.
 

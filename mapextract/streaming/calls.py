@@ -11,12 +11,16 @@ loses nor repeats rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.schema import API_CALLS_DDL, TABLE_DDL
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_stream(spark: SparkSession, source: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
@@ -25,18 +29,30 @@ def read_calls_stream(spark: SparkSession, source: str, files_per_batch: int = 1
     return read_stream(spark, source, API_CALLS_DDL, files_per_batch)
 
 
-def new_calls(calls: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """The calls of a micro-batch whose call_id no earlier batch had, each once.
+def new_calls_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Each call once, however often and late it is delivered.
 
-    They are stored in ``seen``, a folder for each batch, so a repeated delivery is known
-    however late it comes. A replayed batch looks at earlier batches only and gives the same calls.
+    The ids seen so far are kept in the stream's state, so no batch reads earlier calls again, and a
+    replayed batch starts from the state before it. There is no watermark, as a call may be repeated at any time.
     """
-    once = calls.dropDuplicates(["call_id"])
-    if batch_id:
-        earlier = calls.sparkSession.read.parquet(seen).where(F.col("batch_id") < batch_id)
-        once = once.join(earlier.select("call_id"), "call_id", "left_anti")
-    path = f"{seen.rstrip('/')}/batch_id={batch_id}"
-    once.select(calls.columns).write.mode("overwrite").parquet(path)
+    return read_calls_stream(spark, source).dropDuplicates(["call_id"])
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Keep the state of streams that start inside in RocksDB, whose size is bound by disks and not by memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
+def stored_batch(calls: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """A micro-batch's calls, written once and read back, so that using them again does not run the stream's state again."""
+    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    calls.write.mode("overwrite").parquet(path)
     return calls.sparkSession.read.schema(API_CALLS_DDL).parquet(path)
 
 
@@ -53,10 +69,11 @@ def answer_new_calls(spark: SparkSession, source: str, out: str, checkpoint: str
     """Write ``answer(new calls)`` of every micro-batch to ``out/batch_id=<id>``; returns all of it."""
 
     def write(calls: DataFrame, batch_id: int) -> None:
-        fresh = new_calls(calls, batch_id, f"{checkpoint.rstrip('/')}/distinct-calls")
+        fresh = stored_batch(calls, batch_id, f"{checkpoint.rstrip('/')}/distinct-calls")
         answer(fresh).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    run_available(read_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    with state_on_disk(spark):
+        run_available(new_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -64,9 +81,10 @@ def dedupe_calls_stream(spark: SparkSession, source: str, out: str, checkpoint:
     """Append each distinct call once to a parquet table; returns the table."""
 
     def write(calls: DataFrame, batch_id: int) -> None:
-        new_calls(calls, batch_id, out)
+        stored_batch(calls, batch_id, out)
 
-    run_available(read_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    with state_on_disk(spark):
+        run_available(new_calls_stream(spark, source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return spark.read.parquet(out).drop("batch_id")
 
 
