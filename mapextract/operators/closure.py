@@ -28,28 +28,19 @@ PROFILES = ("modular", "monolithic")
 @dataclass
 class ExtractSets:
     keys: list[str]
-    direct: DataFrame  # D: keys + id
-    ways: DataFrame  # W
-    completion: DataFrame  # way nodes not in D: keys + id (existence not checked)
+    ways: DataFrame  # W: keys + id
     nodes: DataFrame  # N
     first_relations: DataFrame  # R1
     relations: DataFrame  # R
     profile: str
+    # Known for a single box only.
+    direct: DataFrame | None = None  # D
+    completion: DataFrame | None = None  # way nodes not in D (existence not checked)
 
 
-def _ids(df: DataFrame, keys: list[str], col: str) -> DataFrame:
-    return df.select(*keys, F.col(col).alias("id"))
-
-
-def ways_of_nodes(t: MapTables, node_ids: DataFrame, keys: list[str]) -> DataFrame:
-    """keys + id of ways having a way-node row whose node is in ``node_ids``."""
-    refs = t.way_nodes.select("way_id", F.col("node_id").alias("id"))
-    return refs.join(node_ids, "id").select(*keys, F.col("way_id").alias("id")).distinct()
-
-
-def nodes_of_ways(t: MapTables, way_ids: DataFrame, keys: list[str]) -> DataFrame:
-    """keys + id of all nodes referenced by the ways (dangling ids included)."""
-    refs = t.way_nodes.select(F.col("way_id").alias("id"), "node_id")
+def nodes_of_ways(way_nodes: DataFrame, way_ids: DataFrame, keys: list[str]) -> DataFrame:
+    """keys + id of all nodes that the way-node rows of the ways name."""
+    refs = way_nodes.select(F.col("way_id").alias("id"), "node_id")
     return refs.join(way_ids, "id").select(*keys, F.col("node_id").alias("id")).distinct()
 
 
@@ -74,75 +65,40 @@ def nodes_with_changeset(t: MapTables) -> DataFrame:
     )
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df
+def seed_nodes(t: MapTables, profile: str = "modular") -> DataFrame:
+    """(id, way_id, latitude, longitude) of nodes that can select others: a row for each way of a node, or one without a way.
+
+    What depends on the node alone is settled here, before nodes are paired with boxes.
+    """
+    nodes = t.nodes.where("visible").select("id", "latitude", "longitude")
+    refs = t.way_nodes.select(F.col("node_id").alias("id"), "way_id").distinct()
+    if profile == "modular":
+        nodes = nodes.join(nodes_with_changeset(t), "id", "left_semi")
+    else:
+        refs = refs.join(t.ways.where("visible").select(F.col("id").alias("way_id")), "way_id", "left_semi")
+    return nodes.join(refs, "id", "left").select("id", "way_id", "latitude", "longitude")
 
 
-def expand(
-    t: MapTables,
-    seed: DataFrame,
-    keys: list[str] | None = None,
-    profile: str = "modular",
-    cut: Callable[[DataFrame], DataFrame] = _keep,
-    seed_checked: bool = False,
-) -> ExtractSets:
-    """Expand the visible nodes inside each box (``seed``: keys + id + changeset_id).
+def expand(t: MapTables, seeds: DataFrame, keys: list[str], profile: str = "modular",
+           cut: Callable[[DataFrame], DataFrame] = lambda df: df) -> ExtractSets:
+    """Expand the nodes inside each box (``seeds``: keys + id + way_id, rows of ``seed_nodes`` that are paired with boxes).
 
-    ``seed`` must already hold only visible nodes inside the box. ``cut`` is
-    applied to the direct nodes, ways and nodes, the sets that several later
-    steps read; passing a function that stores them computes each once, cuts
-    its lineage and gives the planner its real size, so joins of the large
-    tables against small sets are broadcast. ``seed_checked`` says the seed
-    already holds only nodes whose changeset exists (a per-node property best
-    applied before nodes are paired with boxes).
+    A box's nodes on a way all come back as nodes of that way. So only the box's ways and its nodes on no way are
+    kept, far fewer than its nodes, and the two parts of N need no comparison. ``cut`` is applied to
+    the sets that several later steps read; passing a function that stores them computes each once, cuts its lineage
+    and gives the planner its real size.
     """
-    keys = list(keys or [])
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
-    if profile == "modular":
-        changeset_ids = t.changesets.select(F.col("id").alias("changeset_id"))
-        checked = seed if seed_checked else seed.join(changeset_ids, "changeset_id", "left_semi")
-        direct = cut(checked.select(*keys, "id"))
-        ways = cut(ways_of_nodes(t, direct, keys))
-        way_node_ids = cut(nodes_of_ways(t, ways, keys))
-        completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
-        # Every direct node that lies on a way is a node of a way in W, so N is the
-        # way nodes with a node row and changeset plus the direct nodes on no way:
-        # two disjoint sets, each already distinct. Inner joins on unique ids let a
-        # small set be sent to the large tables, which a semi join does not.
-        kept = (
-            t.nodes.select("id", "changeset_id").join(way_node_ids, "id").join(changeset_ids, "changeset_id")
-            .select(*keys, "id")
-        )
-        lone = direct.join(way_node_ids, keys + ["id"], "left_anti")
-        nodes = cut(kept.unionByName(lone))
-        first = (
-            relations_of_members(t, "Way", ways, keys)
-            .unionByName(relations_of_members(t, "Node", nodes, keys))
-            .distinct()
-        )
-        relations = first.unionByName(parent_relations(t, first, keys)).distinct()
-        if keys:
-            relations = cut(relations)
-    else:
-        direct = cut(seed.select(*keys, "id").distinct())
-        visible_ways = t.ways.where(F.col("visible")).select("id")
-        visible_relations = t.relations.where(F.col("visible")).select("id")
-        ways = cut(ways_of_nodes(t, direct, keys).join(visible_ways, "id").select(*keys, "id"))
-        way_node_ids = cut(nodes_of_ways(t, ways, keys))
-        completion = way_node_ids.join(direct, keys + ["id"], "left_anti")
-        # As in the modular profile, with the direct nodes on no visible way.
-        kept = t.nodes.select("id").join(way_node_ids, "id").select(*keys, "id")
-        lone = direct.join(way_node_ids, keys + ["id"], "left_anti")
-        nodes = cut(kept.unionByName(lone))
-        first = (
-            relations_of_members(t, "Way", ways, keys)
-            .unionByName(relations_of_members(t, "Node", nodes, keys))
-            .distinct()
-            .join(visible_relations, "id", "left_semi")
-        )
-        parents = parent_relations(t, first, keys).distinct().join(visible_relations, "id", "left_semi")
-        relations = first.unionByName(parents).distinct()
-        if keys:
-            relations = cut(relations)
-    return ExtractSets(keys, direct, ways, completion, nodes, first, relations, profile)
+    ways = cut(seeds.where("way_id IS NOT NULL").select(*keys, F.col("way_id").alias("id")).distinct())
+    lone = cut(seeds.where("way_id IS NULL").select(*keys, "id"))
+    present = nodes_with_changeset(t) if profile == "modular" else t.nodes.select("id")
+    refs = t.way_nodes.join(present.withColumnRenamed("id", "node_id"), "node_id", "left_semi")
+    on_ways = cut(nodes_of_ways(refs, ways, keys))
+    nodes = on_ways.unionByName(lone)
+    shown = lambda ids: ids if profile == "modular" else ids.join(t.relations.where("visible").select("id"), "id", "left_semi")
+    first = cut(shown(
+        relations_of_members(t, "Way", ways, keys).unionByName(relations_of_members(t, "Node", nodes, keys)).distinct()
+    ))
+    relations = cut(first.unionByName(shown(parent_relations(t, first, keys))).distinct())
+    return ExtractSets(keys, ways, nodes, first, relations, profile)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from mapextract.functions import xml
 from mapextract.functions.geo import DEFAULT_CELL_SIZE, cell_x, cell_y, decode
-from mapextract.operators.closure import ExtractSets, expand, nodes_with_changeset
+from mapextract.operators.closure import ExtractSets, expand, nodes_with_changeset, seed_nodes
 from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
-from mapextract.operators.spatial import nodes_in_boxes, points_in_boxes
+from mapextract.operators.spatial import points_in_boxes
 from mapextract.plans.calls import bounds_lines, distinct_boxes, valid_map_calls
 from mapextract.plans.extract import FOOTER, HEADER, NODES, RELATIONS, WAYS
 from mapextract.schema import META_COLUMNS
@@ -26,17 +26,9 @@ KEY = "box_id"
 
 
 def batch_sets(t: MapTables, boxes: DataFrame, profile: str = "modular", key: str = KEY) -> ExtractSets:
-    """Id sets keyed by box.
-
-    Per-node conditions (visible; for ``modular`` a changeset row) are applied to
-    the nodes before they are paired with boxes. The direct pairs are hash
-    partitioned by box and node, so a box of any size spreads over all tasks.
-    """
-    nodes = t.nodes
-    if profile == "modular":
-        nodes = nodes.join(t.changesets.select(F.col("id").alias("changeset_id")), "changeset_id", "left_semi")
-    seed = nodes_in_boxes(nodes, boxes, key).select(key, "id", "changeset_id").repartition(key, "id")
-    return expand(t, seed, [key], profile, cut_lineage, seed_checked=profile == "modular")
+    """Id sets keyed by box. They are hash partitioned by box and id, so a box of any size spreads over all tasks."""
+    seeds = points_in_boxes(store_and_reread(seed_nodes(t, profile)), boxes, key)
+    return expand(t, seeds, [key], profile, cut_lineage)
 
 
 def entity_lines_of(sets: ExtractSets, t: MapTables, pairs_to: DataFrame | None = None,
@@ -193,8 +185,7 @@ def tiles_of_nodes(nodes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> Da
 def tile_extracts(t: MapTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """(cx, cy, nodes, ways, relations): line counts of every tile's extract, in one job."""
     tiles = tile_boxes(t, cell_size).select("cx", "cy")
-    seed = tiles_of_nodes(t.nodes.where("visible"), cell_size).join(tiles, ["cx", "cy"]).select("cx", "cy", "id", "changeset_id")
-    sets = expand(t, seed, ["cx", "cy"], cut=store_and_reread)
+    sets = expand(t, tiles_of_nodes(seed_nodes(t), cell_size).join(tiles, ["cx", "cy"]), ["cx", "cy"], cut=store_and_reread)
     counts = _count_by_kind(_line_ids(sets, t), ["cx", "cy"])
     return tiles.join(counts, ["cx", "cy"], "left").select(
         "cx", "cy", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("nodes", "ways", "relations")]

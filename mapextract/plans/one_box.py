@@ -81,5 +81,5 @@ def narrow_to_box(t: MapTables, box: BBox, profile: str = "modular") -> tuple[Ex
     )
     direct, nodes = direct.select("id"), nodes.select("id")
     completion = refs.select(F.col("node_id").alias("id")).distinct().join(direct, "id", "left_anti")
-    sets = ExtractSets([], direct, ways.distinct(), completion, nodes, first.distinct(), relations.distinct(), profile)
+    sets = ExtractSets([], ways.distinct(), nodes, first.distinct(), relations.distinct(), profile, direct, completion)
     return sets, few
