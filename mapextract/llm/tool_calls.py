@@ -16,12 +16,29 @@ TYPES = {
 }
 
 
+def is_type(value, kind: str) -> bool:
+    """Whether a JSON value has a schema type. A number without a fraction is an integer however it is written."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def same(a, b) -> bool:
+    """Whether two JSON values are equal: 1 and 1.0 are, 1 and true are not."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same(a[k], b[k]) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same, a, b))
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
 def fault(value, schema: dict, at: str = "$") -> str | None:
-    """The first way in which a value breaks its schema: type, enum, required, properties, items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    """The first way in which a value breaks its schema: type (one or a list), enum, required, properties, items."""
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_type(value, kind) for kind in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and not any(same(value, allowed) for allowed in schema["enum"]):
         return f"{at} is not an allowed value"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -39,8 +56,10 @@ def fault(value, schema: dict, at: str = "$") -> str | None:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and no spaces, the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """JSON with sorted keys and no spaces, the same for equal values. Half of a character pair, which no text can hold, is an error."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
 def references(value) -> set[str]:
@@ -56,15 +75,18 @@ def _checked(schemas: dict[str, dict]):
         for batch in batches:
             texts, faults, needs = [], [], []
             for name, arguments in zip(batch["name"].to_pylist(), batch["arguments"].to_pylist()):
+                text, need = None, []
                 try:
                     value = json.loads(arguments or "")
-                    texts.append(canonical(value))
-                    needs.append(sorted(references(value)))
-                    faults.append(fault(value, schemas[name]) if name in schemas else "unknown tool")
+                    text, need = canonical(value), sorted(references(value))
+                    wrong = fault(value, schemas[name]) if name in schemas else "unknown tool"
+                except UnicodeEncodeError:
+                    wrong = "arguments hold half a character"
                 except (ValueError, RecursionError):
-                    texts.append(None)
-                    needs.append([])
-                    faults.append("arguments are not JSON")
+                    text, need, wrong = None, [], "arguments are not JSON"
+                texts.append(text)
+                needs.append(need)
+                faults.append(wrong)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch[c] for c in ("conv_id", "turn", "call_id", "name")),

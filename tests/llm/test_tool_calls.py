@@ -39,6 +39,30 @@ def test_empty_tables(spark):
     assert link_tool_calls(calls, spark.createDataFrame([], "conv_id LONG, call_id STRING, content STRING"), {}).count() == 0
 
 
+def test_odd_arguments_and_deep_chains(spark):
+    """Made-up calls: half a character pair, a chain of six steps, and a cycle that another call needs."""
+    calls = [(1, 1, "half", "add", '{"x": 1, "s": "\\ud800"}'), (1, 2, "whole", "add", '{"x": 1, "s": "\\ud83d\\ude00"}')]
+    calls += [(2, i, f"c{i}", "add", needs(f"c{i - 1}") if i else '{"x": 1}') for i in range(6)]
+    calls += [(3, 1, "a", "add", needs("c")), (3, 2, "b", "add", needs("a")), (3, 3, "c", "add", needs("b")), (3, 4, "d", "add", needs("c"))]
+    rows = link_tool_calls(
+        spark.createDataFrame(calls, "conv_id LONG, turn LONG, call_id STRING, name STRING, arguments STRING"),
+        spark.createDataFrame([(c[0], c[2], "r") for c in calls], "conv_id LONG, call_id STRING, content STRING"), SCHEMAS,
+    ).collect()
+    found = {r.call_id: (r.status, r.step) for r in rows}
+    assert found["half"][0] == "arguments hold half a character" and found["whole"] == ("ok", 0)
+    assert [found[f"c{i}"] for i in range(6)] == [("ok", i) for i in range(6)]
+    assert {found[c][0] for c in "abcd"} == {"circular"}
+
+
+def test_types_and_equal_values():
+    optional = {"type": ["string", "null"]}
+    assert fault(None, optional) is None and fault("x", optional) is None
+    assert fault(1, optional) == "$ is not of type string or null"
+    assert fault(1.0, {"type": "integer"}) is None and fault(1.5, {"type": "integer"}) is not None
+    assert fault(True, {"enum": [1]}) is not None and fault(1.0, {"enum": [1]}) is None
+    assert fault([{"a": True}], {"enum": [[{"a": 1}]]}) is not None
+
+
 def test_faults_and_canonical_text():
     assert fault({"x": 1, "of": [1, "2"]}, SCHEMAS["add"]) == "$.of[1] is not of type integer"
     assert canonical({"b": "é", "a": [1.5, None]}) == '{"a":[1.5,null],"b":"é"}'
