@@ -2,87 +2,242 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapextract.llm.line_rules import words_of
 from mapextract.sources.storage import store_and_reread
 
 #: Weight of the shorter context in each estimate.
 PRIOR = 8.0
-#: The lower half of a pair, which is its second word.
-LOW = (1 << 32) - 1
-
-
-def with_pairs(rows: DataFrame) -> DataFrame:
-    """Replaces text by pairs: each word with the one before it, as two 32-bit hashes in one long.
-
-    Case does not count. Zero stands before the first word.
+#: Words that a block of texts holds, and keys that are counted at once: what a task needs in memory.
+BLOCK = 1 << 21
+#: Bytes of a text that are split into words at once.
+STEP = 1 << 20
+#: Buckets of keys, at least.
+BUCKETS = 32
+#: Stands before the first word of a text.
+START = 0
+#: The kinds of keys.
+PAIR, WORD, CONTEXT = 0, 1, 2
+SPACE = b" \t\n\x0b\f\r"
+
+BLOCKS = "block long, n long, n_target long, row binary, doc_id array<long>, target binary, size binary, words binary"
+TOTALS = "bucket int, block long, n binary, n_target binary, vocabulary long"
+SUMS = "row long, doc_id long, n_tokens long, target_loss double, background_loss double"
+
+
+class _Hashes(dict):
+    """Words' hashes, found when first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word) or 1
+        return found
+
+
+def word_hashes(text: str | None, known: _Hashes, step: int) -> Iterator[np.ndarray]:
+    """The hashes of a text's words in order, without regard to case, about ``step`` bytes at a time."""
+    data, at = (text or "").lower().encode(), 0
+    while at < len(data):
+        end = at + step
+        while end < len(data) and data[end] not in SPACE:
+            end += 1
+        words = data[at:end].split()
+        if len(known) > BLOCK:
+            known.clear()
+        yield np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        at = end
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], most: int, step: int) -> Iterator[pa.RecordBatch]:
+    """Gathers texts (row, doc_id, target, text) into blocks of about ``most`` words.
+
+    Each part of a text begins with the word before it, which is START for the first.
     """
-    words = F.transform(words_of(F.lower("text")), lambda w: F.hash(w).cast("long").bitwiseAND(F.lit(LOW)))
-    before = F.concat(F.array(F.lit(0).cast("long")), "words")
-    # The last word stands before none, which gives null.
-    pairs = F.filter(F.zip_with(before, "words", lambda v, w: F.shiftleft(v, 32).bitwiseOR(w)), lambda p: p.isNotNull())
-    return rows.withColumn("words", words).withColumn("pairs", pairs).drop("text", "words")
-
-
-def count_pairs(rows: DataFrame) -> DataFrame:
-    """How often each pair of words is in all texts and in those of the target: pair, n, n_target."""
-    return (
-        with_pairs(rows.select("target", "text"))
-        .select("target", F.explode("pairs").alias("pair"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), F.count_if("target").alias("n_target"))
-    )
-
-
-def pair_losses(counts: DataFrame) -> DataFrame:
-    """pair, target_loss and background_loss: less the log probability of a pair's second word after its first.
+    known, parts, held, made = _Hashes(), [], 0, 0
+    first_block = TaskContext.get().partitionId() << 32
+
+    def block() -> pa.RecordBatch:
+        rows, ids, targets, words = zip(*parts)
+        size, target = np.array([len(w) for w in words]), np.array(targets, bool)
+        return pa.RecordBatch.from_pydict(
+            {
+                "block": [first_block + made],
+                "n": [int((size - 1).sum())],
+                "n_target": [int((size - 1)[target].sum())],
+                "row": [np.array(rows, np.int64).tobytes()],
+                "doc_id": pa.array([ids], pa.list_(pa.int64())),
+                "target": [target.tobytes()],
+                "size": [size.tobytes()],
+                "words": [np.concatenate(words).tobytes()],
+            }
+        )
 
-    Each estimate leans on that of the word alone, and that on equal chances for all words of the
-    vocabulary, which both models share.
+    for batch in batches:
+        for row, doc_id, target, text in zip(*batch.columns):
+            before, about = np.array([START], np.uint64), (row.as_py(), doc_id.as_py(), target.as_py())
+            empty = True
+            for words in word_hashes(text.as_py(), known, step):
+                if len(words):
+                    parts.append((*about, np.concatenate([before, words])))
+                    before, empty, held = words[-1:], False, held + len(words)
+                if held >= most:
+                    yield block()
+                    parts, held, made = [], 0, made + 1
+            if empty:
+                parts.append((*about, before))
+                held += 1
+    if parts:
+        yield block()
+
+
+def _mixed(keys: np.ndarray, kind: int) -> np.ndarray:
+    """Well spread keys, whose last two bits tell their kind."""
+    mixed = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(3) | np.uint64(kind)
+
+
+class Grams:
+    """What a block asks the corpus about: its pairs of words, words, and words before another, each with a key."""
+
+    def __init__(self, size: bytes, words: bytes):
+        self.size, words = np.frombuffer(size, np.int64), np.frombuffer(words, np.uint64)
+        leads = np.zeros(len(words), bool)
+        leads[np.cumsum(self.size) - self.size] = True
+        second = np.flatnonzero(~leads)
+        #: The part of a text that each pair is in.
+        self.part = np.repeat(np.arange(len(self.size)), self.size - 1)
+        pairs, pair = np.unique((words[second - 1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[second], return_inverse=True)
+        words, at = np.unique(words, return_inverse=True)
+        keys = np.concatenate([_mixed(pairs, PAIR), _mixed(words, WORD), _mixed(words, CONTEXT)])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        #: Where each pair, its second word and its first are among the keys before sorting.
+        self.uses = pair, len(pairs) + at[second], len(pairs) + len(words) + at[second - 1]
+
+    def count(self, counts: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the parts that count."""
+        weight = counts[self.part]
+        return sum(np.bincount(use, weight, len(self.keys)) for use in self.uses)[self.order].astype(np.uint32)
+
+    def totals(self, n: np.ndarray) -> list[np.ndarray]:
+        """The totals of each pair, of its second word and of its first before any, from those of the keys."""
+        unsorted = np.empty_like(n)
+        unsorted[self.order] = n
+        return [unsorted[use] for use in self.uses]
+
+
+def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket of sorted keys begins, and the end of the last."""
+    starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+    return np.append(np.searchsorted(keys, starts), len(keys))
+
+
+def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For each block, how often its keys occur in all texts and in the target's, by bucket of keys.
+
+    A block sends each of its keys once, with its count, so a pair that is in every text
+    is no more than one entry for each block. ``vocabulary`` sums to the number of different words.
     """
-    sums = lambda key, to: counts.groupBy(key.alias(to)).agg(F.sum("n").alias(f"{to}_n"), F.sum("n_target").alias(f"{to}_n_target"))
-    second, first = F.col("pair").bitwiseAND(F.lit(LOW)), F.shiftrightunsigned("pair", 32)
-    words, contexts = store_and_reread(sums(second, "word")), store_and_reread(sums(first, "context"))
-    total = words.agg(F.count("*").alias("words"), F.sum("word_n").alias("n"), F.sum("word_n_target").alias("n_target")).first()
 
-    def loss(n: str) -> Column:
-        alone = (F.col(f"word_{n}") + PRIOR / max(total["words"], 1)) / ((total[n] or 0) + PRIOR)
-        return -F.log((F.col(n) + alone * PRIOR) / (F.col(f"context_{n}") + PRIOR))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, target, size, words in zip(*[c.to_pylist() for c in batch.columns]):
+                grams, target = Grams(size, words), np.frombuffer(target, bool)
+                every, wanted, edges = grams.count(np.ones_like(target)), grams.count(target), _edges(grams.keys, buckets)
+                used = np.flatnonzero(np.diff(edges))
+                cut = lambda values: pa.array([values[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary())
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "bucket": pa.array(used, pa.int32()),
+                        "block": np.full(len(used), block),
+                        "keys": cut(grams.keys),
+                        "n": cut(every),
+                        "n_target": cut(wanted),
+                    }
+                )
+
+    def add(asked: pa.Table) -> pa.Table:
+        read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in asked[name]]
+        parts = read("keys", np.uint64)
+        keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+
+        def sums(name: str) -> np.ndarray:
+            return np.bincount(at, np.concatenate(read(name, np.uint32)), len(keys)).astype(np.int64)
+
+        def totals(name: str) -> pa.Array:
+            return pa.array([t.tobytes() for t in np.split(sums(name)[at], ends)], pa.binary())
+
+        words = np.zeros(len(parts), np.int64)
+        words[0] = np.count_nonzero(sums("n")[keys & np.uint64(3) == WORD])  # START is no word
+        return pa.table(
+            {"bucket": asked["bucket"], "block": asked["block"], "n": totals("n"), "n_target": totals("n_target"), "vocabulary": words}
+        )
 
-    return counts.join(words, second == F.col("word")).join(contexts, first == F.col("context")).select(
-        "pair", loss("n_target").cast("float").alias("target_loss"), loss("n").cast("float").alias("background_loss")
+    asked = blocks.select("block", "target", "size", "words").mapInArrow(
+        ask, "bucket int, block long, keys binary, n binary, n_target binary"
     )
+    return asked.groupBy("bucket").applyInArrow(add, TOTALS)
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Cross-entropy difference of every document: doc_id, n_tokens, target_loss, background_loss, score.
 
     One model learns from the documents whose doc_id is in ``targets``, the other from all
-    of them. They are matched: the same order, vocabulary and smoothing. ``score`` is the mean
-    loss of a word under the target's model less that under the other; the lower, the more a
-    document is like the target. Both models know all words and pairs of words of the corpus. They are
-    one stored table, which grows with the corpus and is joined to the documents' pairs.
+    of them. They are matched: the same order, vocabulary and smoothing. A word's chance after the
+    one before it leans on its chance alone, and that on equal chances for the whole vocabulary.
+    ``score`` is the mean loss of a word under the target's model less that under the other; the
+    lower, the more a document is like the target. Case does not count.
+
+    Texts are laid out in blocks once. Each block asks for the totals of its words and pairs, which
+    are counted over the whole corpus, and sums its texts' losses by itself. None is left out.
 
     A null or blank text has no tokens and null losses. A null doc_id is in no target.
     Each row gives one row; other columns are ignored.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    text = F.col("text").cast("string").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
-    flagged = rows.join(wanted, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    losses = store_and_reread(pair_losses(store_and_reread(count_pairs(flagged))))
-    pairs = with_pairs(rows.withColumn("row", F.monotonically_increasing_id())).select(
-        "row", "doc_id", F.explode_outer("pairs").alias("pair")
+    flagged = rows.join(wanted, "doc_id", "left").select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("target", F.lit(False)).alias("target"), "text"
     )
-    return (
-        pairs.join(losses, "pair", "left")
-        .groupBy("row", "doc_id")
-        .agg(
-            F.count("pair").alias("n_tokens"),
-            F.avg("target_loss").alias("target_loss"),
-            F.avg("background_loss").alias("background_loss"),
+    most, step = BLOCK, STEP
+    blocks = store_and_reread(flagged.mapInArrow(lambda batches: in_blocks(batches, most, step), BLOCKS))
+    held = blocks.agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
+    totals = store_and_reread(corpus_totals(blocks, max(BUCKETS, 2 * (held["n"] or 0) // BLOCK)))
+    vocabulary = totals.agg(F.sum("vocabulary")).first()[0] or 1
+
+    def losses(grams: Grams, n: np.ndarray, all_words: int) -> np.ndarray:
+        """Each part's sum of less the log probability of its words, from the totals of the block's keys."""
+        pair, word, context = grams.totals(n)
+        alone = (word + PRIOR / vocabulary) / (all_words + PRIOR)
+        each = np.log(context + PRIOR) - np.log(pair + PRIOR * alone)
+        return np.bincount(grams.part, each, len(grams.size))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        (about,), found = block.to_pylist(), found.sort_by("bucket")
+        grams = Grams(about["size"], about["words"])
+        total = lambda name: np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in found[name]])
+        return pa.table(
+            {
+                "row": np.frombuffer(about["row"], np.int64),
+                "doc_id": pa.array(about["doc_id"], pa.int64()),
+                "n_tokens": grams.size - 1,
+                "target_loss": losses(grams, total("n_target"), held["n_target"]),
+                "background_loss": losses(grams, total("n"), held["n"]),
+            }
         )
+
+    parts = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, SUMS)
+    mean = lambda name: F.try_divide(F.sum(name), F.sum("n_tokens")).alias(name)
+    return (
+        parts.groupBy("row", "doc_id")
+        .agg(F.sum("n_tokens").alias("n_tokens"), mean("target_loss"), mean("background_loss"))
         .select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
     )
