@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from mapextract.sources.storage import store_and_reread
 #: Weight of the shorter context in each estimate.
 PRIOR = 8.0
 #: Words that a block of texts holds, and keys that are counted at once: what a task needs in memory.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 #: Bytes of a text that are split into words at once.
 STEP = 1 << 20
 #: Buckets of keys, at least.
@@ -27,11 +28,21 @@ START = 0
 PAIR, WORD, CONTEXT = 0, 1, 2
 SPACE = b" \t\n\x0b\f\r"
 
-BLOCKS = "block long, n long, n_target long, row binary, doc_id array<long>, target binary, size binary, words binary"
+BLOCKS = "block long, n long, n_target long, row binary, doc_id array<long>, target binary, size binary, vocabulary binary, words binary"
 TOTALS = "bucket int, block long, n binary, n_target binary, vocabulary long"
 SUMS = "row long, doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second, and so on: sorted or small ones become short."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class _Hashes(dict):
     """Words' hashes, found when first asked for."""
 
@@ -65,6 +76,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch], most: int, step: int) -> Iterat
     def block() -> pa.RecordBatch:
         rows, ids, targets, words = zip(*parts)
         size, target = np.array([len(w) for w in words]), np.array(targets, bool)
+        vocabulary, at = np.unique(np.concatenate(words), return_inverse=True)
         return pa.RecordBatch.from_pydict(
             {
                 "block": [first_block + made],
@@ -74,7 +86,8 @@ def in_blocks(batches: Iterator[pa.RecordBatch], most: int, step: int) -> Iterat
                 "doc_id": pa.array([ids], pa.list_(pa.int64())),
                 "target": [target.tobytes()],
                 "size": [size.tobytes()],
-                "words": [np.concatenate(words).tobytes()],
+                "vocabulary": [_packed(vocabulary)],
+                "words": [_packed(at.astype(np.uint32))],
             }
         )
 
@@ -105,20 +118,22 @@ def _mixed(keys: np.ndarray, kind: int) -> np.ndarray:
 class Grams:
     """What a block asks the corpus about: its pairs of words, words, and words before another, each with a key."""
 
-    def __init__(self, size: bytes, words: bytes):
-        self.size, words = np.frombuffer(size, np.int64), np.frombuffer(words, np.uint64)
+    def __init__(self, size: bytes, vocabulary: bytes, words: bytes):
+        self.size, known, words = np.frombuffer(size, np.int64), _unpacked(vocabulary, np.uint64), _unpacked(words, np.uint32)
         leads = np.zeros(len(words), bool)
         leads[np.cumsum(self.size) - self.size] = True
         second = np.flatnonzero(~leads)
         #: The part of a text that each pair is in.
         self.part = np.repeat(np.arange(len(self.size)), self.size - 1)
-        pairs, pair = np.unique((words[second - 1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[second], return_inverse=True)
-        words, at = np.unique(words, return_inverse=True)
-        keys = np.concatenate([_mixed(pairs, PAIR), _mixed(words, WORD), _mixed(words, CONTEXT)])
+        first, second = words[second - 1], words[second]
+        pairs, pair = np.unique(first * np.uint64(len(known)) + second, return_inverse=True)
+        before, after = known[pairs // np.uint64(len(known))], known[pairs % np.uint64(len(known))]
+        hashes = (before * np.uint64(0x9E3779B97F4A7C15)) ^ after
+        keys = np.concatenate([_mixed(hashes, PAIR), _mixed(known, WORD), _mixed(known, CONTEXT)])
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         #: Where each pair, its second word and its first are among the keys before sorting.
-        self.uses = pair, len(pairs) + at[second], len(pairs) + len(words) + at[second - 1]
+        self.uses = pair, len(pairs) + second.astype(np.int64), len(pairs) + len(known) + first.astype(np.int64)
 
     def count(self, counts: np.ndarray) -> np.ndarray:
         """How often each key occurs in the parts that count."""
@@ -147,11 +162,11 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, target, size, words in zip(*[c.to_pylist() for c in batch.columns]):
-                grams, target = Grams(size, words), np.frombuffer(target, bool)
+            for block, target, *texts in zip(*[c.to_pylist() for c in batch.columns]):
+                grams, target = Grams(*texts), np.frombuffer(target, bool)
                 every, wanted, edges = grams.count(np.ones_like(target)), grams.count(target), _edges(grams.keys, buckets)
                 used = np.flatnonzero(np.diff(edges))
-                cut = lambda values: pa.array([values[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary())
+                cut = lambda values: pa.array([_packed(values[edges[b] : edges[b + 1]]) for b in used], pa.binary())
                 yield pa.RecordBatch.from_pydict(
                     {
                         "bucket": pa.array(used, pa.int32()),
@@ -163,7 +178,7 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
                 )
 
     def add(asked: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in asked[name]]
+        read = lambda name, kind: [_unpacked(v.as_buffer(), kind) for v in asked[name]]
         parts = read("keys", np.uint64)
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         ends = np.cumsum([len(p) for p in parts])[:-1]
@@ -172,7 +187,7 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
             return np.bincount(at, np.concatenate(read(name, np.uint32)), len(keys)).astype(np.int64)
 
         def totals(name: str) -> pa.Array:
-            return pa.array([t.tobytes() for t in np.split(sums(name)[at], ends)], pa.binary())
+            return pa.array([_packed(t) for t in np.split(sums(name)[at], ends)], pa.binary())
 
         words = np.zeros(len(parts), np.int64)
         words[0] = np.count_nonzero(sums("n")[keys & np.uint64(3) == WORD])  # START is no word
@@ -180,7 +195,7 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
             {"bucket": asked["bucket"], "block": asked["block"], "n": totals("n"), "n_target": totals("n_target"), "vocabulary": words}
         )
 
-    asked = blocks.select("block", "target", "size", "words").mapInArrow(
+    asked = blocks.select("block", "target", "size", "vocabulary", "words").mapInArrow(
         ask, "bucket int, block long, keys binary, n binary, n_target binary"
     )
     return asked.groupBy("bucket").applyInArrow(add, TOTALS)
@@ -218,12 +233,12 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
         pair, word, context = grams.totals(n)
         alone = (word + PRIOR / vocabulary) / (all_words + PRIOR)
         each = np.log(context + PRIOR) - np.log(pair + PRIOR * alone)
-        return np.bincount(grams.part, each, len(grams.size))
+        return np.bincount(grams.part, each, len(grams.size)).astype(float)  # whole numbers if there are no words
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         (about,), found = block.to_pylist(), found.sort_by("bucket")
-        grams = Grams(about["size"], about["words"])
-        total = lambda name: np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in found[name]])
+        grams = Grams(about["size"], about["vocabulary"], about["words"])
+        total = lambda name: np.concatenate([_unpacked(v.as_buffer(), np.int64) for v in found[name]])
         return pa.table(
             {
                 "row": np.frombuffer(about["row"], np.int64),
