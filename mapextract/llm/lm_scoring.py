@@ -166,12 +166,14 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
                 grams, target = Grams(*texts), np.frombuffer(target, bool)
                 every, wanted, edges = grams.count(np.ones_like(target)), grams.count(target), _edges(grams.keys, buckets)
                 used = np.flatnonzero(np.diff(edges))
-                cut = lambda values: pa.array([_packed(values[edges[b] : edges[b + 1]]) for b in used], pa.binary())
+                slices = lambda values: [values[edges[b] : edges[b + 1]] for b in used]
+                cut = lambda values: pa.array([_packed(v) for v in slices(values)], pa.binary())
+                steps = [_packed(np.diff(v, prepend=np.uint64(0))) for v in slices(grams.keys)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "bucket": pa.array(used, pa.int32()),
                         "block": np.full(len(used), block),
-                        "keys": cut(grams.keys),
+                        "keys": pa.array(steps, pa.binary()),
                         "n": cut(every),
                         "n_target": cut(wanted),
                     }
@@ -179,7 +181,7 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def add(asked: pa.Table) -> pa.Table:
         read = lambda name, kind: [_unpacked(v.as_buffer(), kind) for v in asked[name]]
-        parts = read("keys", np.uint64)
+        parts = [np.cumsum(steps) for steps in read("keys", np.uint64)]
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         ends = np.cumsum([len(p) for p in parts])[:-1]
 
@@ -218,7 +220,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """
     text = F.col("text").cast("string").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    wanted = targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True))
+    # Stored, the ids have a known size: few enough are broadcast, and then no text is shuffled.
+    wanted = store_and_reread(targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()).withColumn("target", F.lit(True))
     flagged = rows.join(wanted, "doc_id", "left").select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("target", F.lit(False)).alias("target"), "text"
     )
