@@ -17,6 +17,7 @@ from mapextract.sources.storage import store_and_reread
 #: Weight of the shorter context in each estimate.
 PRIOR = 8.0
 #: Words that a block of texts holds, and keys that are counted at once: what a task needs in memory.
+#: Raise it for corpora above some 100 GB, as each block sends a row to each bucket of keys.
 BLOCK = 1 << 20
 #: Bytes of a text that are split into words at once.
 STEP = 1 << 20
