@@ -29,7 +29,7 @@ START = 0
 PAIR, WORD, CONTEXT = 0, 1, 2
 SPACE = b" \t\n\x0b\f\r"
 
-BLOCKS = "block long, n long, n_target long, row binary, doc_id array<long>, target binary, size binary, vocabulary binary, words binary"
+BLOCKS = "block long, row binary, doc_id array<long>, size array<long>, vocabulary binary, words binary"
 TOTALS = "bucket int, block long, n binary, n_target binary, vocabulary long"
 SUMS = "row long, doc_id long, n_tokens long, target_loss double, background_loss double"
 
@@ -67,7 +67,7 @@ def word_hashes(text: str | None, known: _Hashes, step: int) -> Iterator[np.ndar
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], most: int, step: int) -> Iterator[pa.RecordBatch]:
-    """Gathers texts (row, doc_id, target, text) into blocks of about ``most`` words.
+    """Gathers texts (row, doc_id, text) into blocks of about ``most`` words.
 
     Each part of a text begins with the word before it, which is START for the first.
     """
@@ -75,26 +75,22 @@ def in_blocks(batches: Iterator[pa.RecordBatch], most: int, step: int) -> Iterat
     first_block = TaskContext.get().partitionId() << 32
 
     def block() -> pa.RecordBatch:
-        rows, ids, targets, words = zip(*parts)
-        size, target = np.array([len(w) for w in words]), np.array(targets, bool)
+        rows, ids, words = zip(*parts)
         vocabulary, at = np.unique(np.concatenate(words), return_inverse=True)
         return pa.RecordBatch.from_pydict(
             {
                 "block": [first_block + made],
-                "n": [int((size - 1).sum())],
-                "n_target": [int((size - 1)[target].sum())],
                 "row": [np.array(rows, np.int64).tobytes()],
                 "doc_id": pa.array([ids], pa.list_(pa.int64())),
-                "target": [target.tobytes()],
-                "size": [size.tobytes()],
+                "size": pa.array([[len(w) for w in words]], pa.list_(pa.int64())),
                 "vocabulary": [_packed(vocabulary)],
                 "words": [_packed(at.astype(np.uint32))],
             }
         )
 
     for batch in batches:
-        for row, doc_id, target, text in zip(*batch.columns):
-            before, about = np.array([START], np.uint64), (row.as_py(), doc_id.as_py(), target.as_py())
+        for row, doc_id, text in zip(*batch.columns):
+            before, about = np.array([START], np.uint64), (row.as_py(), doc_id.as_py())
             empty = True
             for words in word_hashes(text.as_py(), known, step):
                 if len(words):
@@ -119,8 +115,8 @@ def _mixed(keys: np.ndarray, kind: int) -> np.ndarray:
 class Grams:
     """What a block asks the corpus about: its pairs of words, words, and words before another, each with a key."""
 
-    def __init__(self, size: bytes, vocabulary: bytes, words: bytes):
-        self.size, known, words = np.frombuffer(size, np.int64), _unpacked(vocabulary, np.uint64), _unpacked(words, np.uint32)
+    def __init__(self, size: list[int], vocabulary: bytes, words: bytes):
+        self.size, known, words = np.array(size, np.int64), _unpacked(vocabulary, np.uint64), _unpacked(words, np.uint32)
         leads = np.zeros(len(words), bool)
         leads[np.cumsum(self.size) - self.size] = True
         second = np.flatnonzero(~leads)
@@ -154,6 +150,20 @@ def _edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, starts), len(keys))
 
 
+def target_parts(blocks: DataFrame, targets: DataFrame) -> DataFrame:
+    """Which parts of each block belong to the target's documents (``target``), and how many words they hold (``n_target``).
+
+    Only ids are joined here, so no text moves.
+    """
+    parts = blocks.select("block", F.posexplode(F.arrays_zip("doc_id", "size")).alias("at", "part"))
+    parts = parts.select("block", "at", "part.doc_id", (F.col("part.size") - 1).alias("n"))
+    return (
+        parts.join(targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list("at")).alias("target"), F.sum("n").alias("n_target"))
+    )
+
+
 def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
     """For each block, how often its keys occur in all texts and in the target's, by bucket of keys.
 
@@ -164,8 +174,10 @@ def corpus_totals(blocks: DataFrame, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, target, *texts in zip(*[c.to_pylist() for c in batch.columns]):
-                grams, target = Grams(*texts), np.frombuffer(target, bool)
-                every, wanted, edges = grams.count(np.ones_like(target)), grams.count(target), _edges(grams.keys, buckets)
+                grams = Grams(*texts)
+                wanted = np.zeros(len(grams.size), bool)
+                wanted[np.array(target or [], int)] = True
+                every, wanted, edges = grams.count(np.ones_like(wanted)), grams.count(wanted), _edges(grams.keys, buckets)
                 used = np.flatnonzero(np.diff(edges))
                 slices = lambda values: [values[edges[b] : edges[b + 1]] for b in used]
                 cut = lambda values: pa.array([_packed(v) for v in slices(values)], pa.binary())
@@ -221,15 +233,13 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """
     text = F.col("text").cast("string").alias("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    # Stored, the ids have a known size: few enough are broadcast, and then no text is shuffled.
-    wanted = store_and_reread(targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()).withColumn("target", F.lit(True))
-    flagged = rows.join(wanted, "doc_id", "left").select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("target", F.lit(False)).alias("target"), "text"
-    )
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     most, step = BLOCK, STEP
-    blocks = store_and_reread(flagged.mapInArrow(lambda batches: in_blocks(batches, most, step), BLOCKS))
-    held = blocks.agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
-    totals = store_and_reread(corpus_totals(blocks, max(BUCKETS, 2 * (held["n"] or 0) // BLOCK)))
+    blocks = store_and_reread(rows.mapInArrow(lambda batches: in_blocks(batches, most, step), BLOCKS))
+    marked = store_and_reread(target_parts(blocks, targets))
+    n = blocks.select(F.explode("size").alias("size")).agg(F.sum(F.col("size") - 1)).first()[0] or 0
+    n_target = marked.agg(F.sum("n_target")).first()[0] or 0
+    totals = store_and_reread(corpus_totals(blocks.join(marked, "block", "left"), max(BUCKETS, 2 * n // BLOCK)))
     vocabulary = totals.agg(F.sum("vocabulary")).first()[0] or 1
 
     def losses(grams: Grams, n: np.ndarray, all_words: int) -> np.ndarray:
@@ -248,8 +258,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
                 "row": np.frombuffer(about["row"], np.int64),
                 "doc_id": pa.array(about["doc_id"], pa.int64()),
                 "n_tokens": grams.size - 1,
-                "target_loss": losses(grams, total("n_target"), held["n_target"]),
-                "background_loss": losses(grams, total("n"), held["n"]),
+                "target_loss": losses(grams, total("n_target"), n_target),
+                "background_loss": losses(grams, total("n"), n),
             }
         )
 
