@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 SCALE = 10_000_000
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 DEFAULT_CELL_SIZE = 0.05
+EARTH_RADIUS_M = 6371008.8
 
 
 @dataclass(frozen=True)
@@ -110,3 +111,12 @@ def valid_box(minlon: Column, minlat: Column, maxlon: Column, maxlat: Column, ch
     if check_lon:
         cond = cond & minlon.between(-180.0, 180.0) & maxlon.between(-180.0, 180.0)
     return F.coalesce(cond, F.lit(False))
+
+
+def great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Metres between two points; null if a coordinate is, as before a way's first point."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp = p2 - p1
+    dl = F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.when(a < 1, F.sqrt(a)).when(a >= 1, 1.0))

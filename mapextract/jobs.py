@@ -17,9 +17,11 @@ from mapextract.operators import areas, graph, indexes, quality, stats
 from mapextract.operators.entities import changeset_authors as _authors
 from mapextract.operators.entities import collect_members as _members
 from mapextract.operators.entities import collect_way_nodes as _way_nodes
+from mapextract.operators.matching import nodes_near
+from mapextract.operators.road_distance import nearest_by_road as _nearest_by_road
 from mapextract.operators.roads import road_islands as _road_islands
 from mapextract.operators.tile_ranges import tile_ranges
-from mapextract.plans import batch, calls, extract, lookups, render, size_sketches, storage, tiles, way_storage
+from mapextract.plans import batch, calls, changes, extract, lookups, render, size_sketches, storage, tiles, way_storage
 from mapextract.plans.calls import invalid_map_calls
 from mapextract.plans.one_box import nodes_by_box
 from mapextract.sources.sinks import read_lines_in_order, write_document
@@ -243,6 +245,14 @@ def planet_xml_export(spark: SparkSession, path: str, out: str | None = None) ->
     return document
 
 
+def export_changes(spark: SparkSession, path: str, since: str = "2026-09-01 00:00:00", out: str | None = None) -> DataFrame:
+    """What was edited since a given time, also written as one change document that brings copies of the map up to date."""
+    found = store_and_reread(changes.changes_since(_t(spark, path), since))
+    document = changes.change_document(found)
+    replace_version(spark, out or scratch_path(spark, "changes"), lambda version: write_document(document, version))
+    return found
+
+
 def escape_tag_text(spark: SparkSession, path: str) -> DataFrame:
     return render.escape_tag_text(_t(spark, path))
 
@@ -427,6 +437,12 @@ def import_map_files_nodes(spark: SparkSession, path: str) -> DataFrame:
     return imported_nodes(_parsed(spark, path))
 
 
+def match_imported_nodes(spark: SparkSession, path: str, radius: float = 25.0) -> DataFrame:
+    """Visible nodes of the map that visible nodes of raw map files may repeat, as they lie within ``radius`` metres."""
+    imported = import_map_files_nodes(spark, path).where("visible")
+    return nodes_near(imported, _t(spark, path).nodes.where("visible"), radius)
+
+
 def import_map_files_way_nodes(spark: SparkSession, path: str) -> DataFrame:
     from mapextract.sources.osm_xml import imported_way_nodes
 
@@ -591,3 +607,8 @@ def layout_stream(spark: SparkSession, path: str) -> DataFrame:
 def road_islands(spark: SparkSession, path: str, key: str = "highway") -> DataFrame:
     """Roads by the connected piece of the network that they belong to."""
     return _road_islands(_t(spark, path), key)
+
+
+def nearest_by_road(spark: SparkSession, path: str, key: str = "amenity", value: str = "parking") -> DataFrame:
+    """How far every point of a road is, along the roads, from the nearest node with a tag."""
+    return _nearest_by_road(_t(spark, path), key, value)

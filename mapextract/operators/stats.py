@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from mapextract.functions.geo import DEFAULT_CELL_SIZE, decode
+from mapextract.functions.geo import DEFAULT_CELL_SIZE, decode, great_circle
 from mapextract.operators.entities import changeset_authors
 from mapextract.operators.spatial import node_cell_columns
 from mapextract.sources.tables import MapTables
 
-EARTH_RADIUS_M = 6371008.8
-
 
 def _entity_changesets(t: MapTables) -> DataFrame:
     return (
@@ -167,15 +165,6 @@ def way_bounds(t: MapTables) -> DataFrame:
     )
 
 
-def _haversine(lat1, lon1, lat2, lon2) -> F.Column:
-    """Metres between two points; null if a coordinate is, as before a way's first point."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp = p2 - p1
-    dl = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.when(a < 1, F.sqrt(a)).when(a >= 1, 1.0))
-
-
 def way_lengths(t: MapTables) -> DataFrame:
     """(id, length_m, closed, missing) for every way header.
 
@@ -195,7 +184,7 @@ def way_lengths(t: MapTables) -> DataFrame:
     present = pts.where(F.col("lat").isNotNull())
     seg = present.select(
         "way_id",
-        _haversine(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("d"),
+        great_circle(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("d"),
     )
     lengths = seg.groupBy("way_id").agg(F.coalesce(F.sum("d"), F.lit(0.0)).alias("length_m"))
     missing = pts.groupBy("way_id").agg(F.count(F.when(F.col("lat").isNull(), True)).alias("missing"))
