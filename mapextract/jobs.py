@@ -240,7 +240,7 @@ def relation_xml(spark: SparkSession, path: str) -> DataFrame:
 
 
 def planet_xml_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    document = render.planet_document(_t(spark, path))
+    document = store_and_reread(render.planet_document(_t(spark, path)))
     write_document(document, out or scratch_path(spark, "planet-xml"))
     return document
 
