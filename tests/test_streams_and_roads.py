@@ -42,6 +42,20 @@ def test_late_and_repeated_calls_are_answered_once(spark, edge, tmp_path):
     assert sorted(out["documents"].collect()) == sorted(want.collect())
 
 
+def batches_of_small_files(spark, tmp_path, job):
+    """What ``job`` returns for four small files of calls, and the batches it took."""
+    log, out = str(tmp_path / "log"), tmp_path / "out"
+    for i in range(4):
+        deliver(spark, log, [call(i, i), call(9, 1)])
+    found = job(spark, log, str(out), str(tmp_path / "progress"))
+    return found, [p.name for p in out.glob("batch_id=*")]
+
+
+def test_call_rates_take_small_files_in_one_batch(spark, tmp_path):
+    rates, batches = batches_of_small_files(spark, tmp_path, streams.call_rate_windows)
+    assert rates.agg(F.sum("calls")).first()[0] == 5 and batches == ["batch_id=0"]
+
+
 def test_roads_that_share_a_node_are_one_island(spark, edge):
     tags = spark.createDataFrame([(w, "highway", "path") for w in (100, 101, 102, 103, 104)] + [(106, "Highway", "x")],
                                  "way_id BIGINT, k STRING, v STRING")
