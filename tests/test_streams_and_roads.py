@@ -56,6 +56,11 @@ def test_call_rates_take_small_files_in_one_batch(spark, tmp_path):
     assert rates.agg(F.sum("calls")).first()[0] == 5 and batches == ["batch_id=0"]
 
 
+def test_hot_cells_take_small_files_in_one_batch(spark, tmp_path):
+    cells, batches = batches_of_small_files(spark, tmp_path, streams.hot_cells_stream)
+    assert [r.calls for r in cells.collect()] == [5] and batches == ["batch_id=0"]
+
+
 def test_roads_that_share_a_node_are_one_island(spark, edge):
     tags = spark.createDataFrame([(w, "highway", "path") for w in (100, 101, 102, 103, 104)] + [(106, "Highway", "x")],
                                  "way_id BIGINT, k STRING, v STRING")
