@@ -8,6 +8,7 @@ from mapextract.functions.geo import valid_box
 from mapextract.operators.quality import tag_value_variants
 from mapextract.operators.roads import road_islands
 from mapextract.plans.batch import map_extract_batch
+from mapextract.plans.storage import read_spatial_layout
 from mapextract.schema import API_CALLS_DDL
 from mapextract.sources.tables import scan_tables
 from mapextract.streaming import calls as streams
@@ -61,6 +62,23 @@ def test_hot_cells_take_small_files_in_one_batch(spark, tmp_path):
     assert [r.calls for r in cells.collect()] == [5] and batches == ["batch_id=0"]
 
 
+def test_streamed_layout_is_sorted_by_cell_and_survives_a_restart(spark, edge, tmp_path):
+    arriving, out, progress = (str(tmp_path / name) for name in ("arriving", "out", "progress"))
+    # Made-up nodes: five in one folder, delivered against the order of their cells, and one far away.
+    place = F.when(F.col("id") < 5, 100000000 - F.col("id") * 2000000).otherwise(-900000000).cast("int")
+    node = edge.nodes.limit(1).drop("id", "longitude", "latitude").crossJoin(spark.range(6))
+    nodes = node.withColumns({"longitude": place, "latitude": F.lit(500000000)}).select(edge.nodes.columns)
+    nodes.orderBy("id").coalesce(1).write.parquet(arriving)
+    streams.layout_stream(spark, arriving, out, progress)
+    files = [str(f) for f in (tmp_path / "out").rglob("*.parquet")]
+    order = [[r.cx for r in spark.read.parquet(f).collect()] for f in files]
+    assert sum(map(len, order)) == 6 and all(cells == sorted(cells) for cells in order)
+    nodes.withColumn("id", F.col("id") + 6).coalesce(1).write.mode("append").parquet(arriving)
+    rows = streams.layout_stream(spark, arriving, out, progress)
+    assert sorted(r.id for r in rows.collect()) == list(range(12))
+    assert read_spatial_layout(spark, out).columns == [*edge.nodes.columns, "cx", "cy"]
+
+
 def test_roads_that_share_a_node_are_one_island(spark, edge):
     tags = spark.createDataFrame([(w, "highway", "path") for w in (100, 101, 102, 103, 104)] + [(106, "Highway", "x")],
                                  "way_id BIGINT, k STRING, v STRING")
