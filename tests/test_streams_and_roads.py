@@ -62,6 +62,11 @@ def test_hot_cells_take_small_files_in_one_batch(spark, tmp_path):
     assert [r.calls for r in cells.collect()] == [5] and batches == ["batch_id=0"]
 
 
+def test_distinct_calls_take_small_files_in_one_batch(spark, tmp_path):
+    calls, batches = batches_of_small_files(spark, tmp_path, streams.dedupe_calls_stream)
+    assert sorted(r.call_id for r in calls.collect()) == [0, 1, 2, 3, 9] and batches == ["batch_id=0"]
+
+
 def test_streamed_layout_is_sorted_by_cell_and_survives_a_restart(spark, edge, tmp_path):
     arriving, out, progress = (str(tmp_path / name) for name in ("arriving", "out", "progress"))
     # Made-up nodes: five in one folder, delivered against the order of their cells, and one far away.
