@@ -62,6 +62,14 @@ def test_hot_cells_take_small_files_in_one_batch(spark, tmp_path):
     assert [r.calls for r in cells.collect()] == [5] and batches == ["batch_id=0"]
 
 
+def test_hot_cells_remember_only_map_calls(spark, tmp_path):
+    log = str(tmp_path / "log")
+    deliver(spark, log, [call(1, 1), call(2, 1, kind="node"), call(3, 1, box=(10.4, None, 10.6, 50.6)), call(1, 1)])
+    cells = streams.hot_cells_stream(spark, log, str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert [r.calls for r in cells.collect()] == [1]
+    assert [r.call_id for r in spark.read.parquet(str(tmp_path / "progress" / "distinct-calls")).collect()] == [1]
+
+
 def test_distinct_calls_take_small_files_in_one_batch(spark, tmp_path):
     calls, batches = batches_of_small_files(spark, tmp_path, streams.dedupe_calls_stream)
     assert sorted(r.call_id for r in calls.collect()) == [0, 1, 2, 3, 9] and batches == ["batch_id=0"]
