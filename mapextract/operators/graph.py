@@ -139,6 +139,15 @@ def relation_bounds(t: MapTables) -> DataFrame:
 KIND_OF_MEMBER = {"Node": "node", "Way": "way", "Relation": "relation"}
 
 
+def _stored_by(edges: DataFrame, *keys: str) -> DataFrame:
+    """``edges`` stored once, dealt out and sorted by ``keys``, so that every round of an iteration joins them in place.
+
+    The hint keeps them from being broadcast, which would pass them through the driver in each round.
+    """
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _cut(edges.repartition(partitions, *keys).sortWithinPartitions(*keys)).hint("merge")
+
+
 def dependency_closure(t: MapTables, start: DataFrame, holders: bool = True) -> DataFrame:
     """Fixpoint of (kind, id): members of included relations, nodes of included ways,
     and with ``holders`` every relation holding an included entity."""
@@ -147,18 +156,23 @@ def dependency_closure(t: MapTables, start: DataFrame, holders: bool = True) ->
     )
     members = t.members.select("relation_id", kind_of.alias("mkind"), "member_id").where(F.col("mkind").isNotNull())
     members = members.distinct()
+    members_of = _stored_by(members, "relation_id")
+    holders_of = _stored_by(members, "mkind", "member_id") if holders else None
+    nodes_of = _stored_by(t.way_nodes.select("way_id", "node_id"), "way_id")
     known = _cut(start.select("kind", "id").distinct())
     frontier = known
     while True:
         rels = frontier.where(F.col("kind") == "relation").select(F.col("id").alias("relation_id"))
         ways = frontier.where(F.col("kind") == "way").select(F.col("id").alias("way_id"))
-        down = members.join(rels, "relation_id").select(F.col("mkind").alias("kind"), F.col("member_id").alias("id"))
-        way_nodes = t.way_nodes.join(ways, "way_id").select(F.lit("node").alias("kind"), F.col("node_id").alias("id"))
-        up = members.join(
-            frontier.select(F.col("kind").alias("mkind"), F.col("id").alias("member_id")), ["mkind", "member_id"]
-        ).select(F.lit("relation").alias("kind"), F.col("relation_id").alias("id"))
-        found = down.unionByName(way_nodes)
-        nxt = _cut((found.unionByName(up) if holders else found).distinct().join(known, ["kind", "id"], "left_anti"))
+        down = members_of.join(rels, "relation_id").select(F.col("mkind").alias("kind"), F.col("member_id").alias("id"))
+        found = down.unionByName(
+            nodes_of.join(ways, "way_id").select(F.lit("node").alias("kind"), F.col("node_id").alias("id"))
+        )
+        if holders:
+            held = frontier.select(F.col("kind").alias("mkind"), F.col("id").alias("member_id"))
+            up = holders_of.join(held, ["mkind", "member_id"])
+            found = found.unionByName(up.select(F.lit("relation").alias("kind"), F.col("relation_id").alias("id")))
+        nxt = _cut(found.distinct().join(known.hint("merge"), ["kind", "id"], "left_anti"))
         if nxt.isEmpty():
             break
         known = known.unionByName(nxt)

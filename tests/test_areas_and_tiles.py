@@ -71,6 +71,23 @@ def test_extract_by_tag_takes_members_but_not_holders(spark, edge):
     assert tagged_entities(edge, "Amenity").collect() == []
 
 
+def test_closure_rounds_broadcast_nothing(spark, edge, monkeypatch):
+    from mapextract.operators import graph
+
+    plans, cut = [], graph._cut
+
+    def noted(df):
+        stored = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())  # the plan that ran
+        return stored
+
+    monkeypatch.setattr(graph, "_cut", noted)
+    found = graph.dependency_closure(edge, spark.createDataFrame([("relation", 203)], "kind STRING, id BIGINT"))
+    # Down from 203 through 202 and 200 to their ways and nodes, and up to all that hold one of these.
+    assert {("relation", 200), ("way", 104), ("node", 999), ("relation", 201)} <= {(r.kind, r.id) for r in found.collect()}
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 SINCE = "2020-01-01 00:00:00"
 
 
