@@ -7,7 +7,7 @@ only the rows needed are grouped (late materialisation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapextract.functions.geo import decode
@@ -45,32 +45,37 @@ def collect_tags(tags: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def _node_list(ref: Column) -> Column:
+    """Node ids of a group's (sequence_id, node_id), in sequence order."""
+    return F.transform(F.sort_array(F.collect_list(ref)), lambda x: x["node_id"]).alias("nodes")
+
+
 def collect_way_nodes(way_nodes: DataFrame) -> DataFrame:
     """(way_id, nodes) with node references in sequence order, repeats and dangling ids kept."""
-    return way_nodes.groupBy("way_id").agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("sequence_id", "node_id"))), lambda x: x["node_id"]
-        ).alias("nodes")
+    return way_nodes.groupBy("way_id").agg(_node_list(F.struct("sequence_id", "node_id")))
+
+
+def _member() -> Column:
+    """A member row as (sequence_id, type, ref, role), type lower-cased."""
+    return F.struct(
+        F.col("sequence_id"),
+        member_type_name("member_type").alias("type"),
+        F.col("member_id").alias("ref"),
+        F.col("member_role").alias("role"),
     )
 
 
+def _member_list(member: Column) -> Column:
+    """(type, ref, role) of a group's members, in sequence order."""
+    return F.transform(
+        F.sort_array(F.collect_list(member)),
+        lambda m: F.struct(m["type"].alias("type"), m["ref"].alias("ref"), m["role"].alias("role")),
+    ).alias("members")
+
+
 def collect_members(members: DataFrame) -> DataFrame:
     """(relation_id, members) in sequence order as (type, ref, role), type lower-cased."""
-    ordered = F.sort_array(
-        F.collect_list(
-            F.struct(
-                F.col("sequence_id"),
-                member_type_name("member_type").alias("type"),
-                F.col("member_id").alias("ref"),
-                F.col("member_role").alias("role"),
-            )
-        )
-    )
-    return members.groupBy("relation_id").agg(
-        F.transform(
-            ordered, lambda m: F.struct(m["type"].alias("type"), m["ref"].alias("ref"), m["role"].alias("role"))
-        ).alias("members")
-    )
+    return members.groupBy("relation_id").agg(_member_list(_member()))
 
 
 def _with_author(headers: DataFrame, authors: DataFrame) -> DataFrame:
@@ -134,6 +139,43 @@ def assemble_relations(t: MapTables, ids: DataFrame | None = None, authors: Data
     )
 
 
+def assemble_all(t: MapTables, sections: tuple[int, int, int]) -> DataFrame:
+    """Typed rows of all nodes, ways and relations with a changeset, in the order of (section, id) over all partitions.
+
+    ``sections`` numbers the three kinds. Headers and children meet in the exchange that puts them in order, so this is
+    the only one by entity.
+    """
+    authors = changeset_authors(t)
+    parts = []
+    for section, heads, tags, key in zip(
+        sections, (t.nodes, t.ways, t.relations), (t.node_tags, t.way_tags, t.relation_tags), ("node_id", "way_id", "relation_id")
+    ):
+        place = [F.col(c) if c in heads.columns else F.lit(None).cast("int").alias(c) for c in ("latitude", "longitude")]
+        head = F.struct("visible", "version", F.col("changeset_id").alias("changeset"), "timestamp", "user", "uid", *place)
+        parts.append(_with_author(heads, authors).select(F.lit(section).alias("section"), "id", head.alias("head")))
+        children = [(tags, F.struct("k", "v").alias("tag"))]
+        if key == "way_id":
+            children.append((t.way_nodes, F.struct("sequence_id", "node_id").alias("node")))
+        if key == "relation_id":
+            children.append((t.members, _member().alias("member")))
+        for rows, child in children:
+            parts.append(rows.where(F.col(key).isNotNull()).select(F.lit(section).alias("section"), F.col(key).alias("id"), child))
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    order = ["section", "id"]
+    return (
+        rows.repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(F.collect_list("head").alias("heads"), F.sort_array(F.collect_list("tag")).alias("tags"),
+             _node_list(F.col("node")), _member_list(F.col("member")))
+        .sortWithinPartitions(*order)
+        .select(*order, F.explode("heads").alias("head"), "tags", "nodes", "members")
+        .select(*order, "head.*", "tags", "nodes", "members")
+        .withColumns({"lat": decode("latitude"), "lon": decode("longitude")})
+    )
+
+
 def lookup(kind: str, t: MapTables, ids: DataFrame | None = None) -> DataFrame:
     """Zero or one typed row per id, visible or not."""
     if kind == "node":

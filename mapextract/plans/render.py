@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapextract.functions import xml
 from mapextract.functions.geo import decode
 from mapextract.functions.text import escape_attribute, format_fixed7, format_timestamp
-from mapextract.operators.entities import assemble_nodes, assemble_relations, assemble_ways, changeset_authors
+from mapextract.operators.entities import assemble_all, assemble_nodes, assemble_relations, assemble_ways, changeset_authors
 from mapextract.plans.extract import FOOTER, HEADER, NODES, RELATIONS, WAYS
 from mapextract.sources.tables import MapTables
 
@@ -41,13 +41,27 @@ def entity_lines(t: MapTables, chosen: DataFrame | None = None) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def planet_document(t: MapTables, generator: str = xml.GENERATOR) -> DataFrame:
-    """(section, id, line) of the whole map: header, all nodes, ways, relations, footer."""
-    spark = t.nodes.sparkSession
-    framing = spark.createDataFrame(
-        [(HEADER, 0, xml.header_line(generator)), (FOOTER, 0, xml.FOOTER)], "section INT, id BIGINT, line STRING"
-    )
-    return framing.unionByName(entity_lines(t).select(F.col("section").cast("int"), "id", "line"))
+def write_planet(t: MapTables, path: str, generator: str = xml.GENERATOR) -> None:
+    """Write the whole map as text into a new folder: header, all nodes, ways, relations, footer.
+
+    File name order is document order. Entities are put in order before they are rendered, as their text is far larger.
+    """
+    entities = assemble_all(t, (NODES, WAYS, RELATIONS))
+    section = F.col("section")
+    line = F.when(section == NODES, xml.node_xml()).when(section == WAYS, xml.way_xml()).otherwise(xml.relation_xml())
+    frame = lambda text: t.nodes.sparkSession.range(1, numPartitions=1).select(F.lit(text).alias("line"))
+    document = frame(xml.header_line(generator)).union(entities.select(line.alias("line"))).union(frame(xml.FOOTER))
+    document.write.text(path)
+
+
+def read_planet(spark: SparkSession, path: str) -> DataFrame:
+    """(section, id, line) of a document that ``write_planet`` wrote; header and footer have id 0."""
+    line = F.col("line")
+    starts = {"<node": NODES, "<way": WAYS, "<relation": RELATIONS, "<?xml": HEADER, xml.FOOTER: FOOTER}
+    section = F.coalesce(*[F.when(line.startswith(start), F.lit(number)) for start, number in starts.items()])
+    entity = F.regexp_extract(line, r'^<\w+ id="(-?\d+)"', 1).try_cast("bigint")
+    lines = spark.read.schema("line STRING").text(path).withColumn("section", section)
+    return lines.select("section", F.when(F.col("section").isin(HEADER, FOOTER), F.lit(0)).otherwise(entity).alias("id"), "line")
 
 
 def all_tags(t: MapTables) -> DataFrame:

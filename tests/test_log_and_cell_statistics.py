@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from mapextract import jobs
+from mapextract.plans.render import entity_lines
 from mapextract.sources.sinks import read_lines_in_order
 from mapextract.sources.tables import read_api_calls, scan_tables
 
@@ -76,3 +77,17 @@ def test_planet_export_writes_what_it_returns(spark, sf0001, tmp_path):
     lines = [r.line for r in sorted(document, key=lambda r: (r.section, r.id))]
     text = [r.line for r in read_lines_in_order(spark, str(tmp_path / "planet")).orderBy("n").collect()]
     assert "\n".join(lines) == "\n".join(text)
+
+
+def test_planet_export_stores_its_text_once(spark, edge, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "planet")
+    for name, df in edge.items():
+        df.write.parquet(f"{tables}/{name}.parquet")
+    document = jobs.planet_xml_export(spark, tables, out)
+    assert document.inputFiles() and all(out in f for f in document.inputFiles())
+    sections = {"node": 2, "way": 3, "relation": 4}
+    want = {(sections[r.kind], r.id, r.line) for r in entity_lines(edge).collect()}
+    got = [tuple(r) for r in document.collect()]
+    assert len(got) == len(want) + 2 and want < set(got)
+    text = [r.line for r in read_lines_in_order(spark, out).orderBy("n").collect()]
+    assert text == [line for _, _, line in sorted(got)]
