@@ -129,3 +129,14 @@ def test_refresh_writes_only_stale_tiles(spark, edge):
     x, y = 3810, 2810  # the tile of node 1
     box = (x * 0.05 - 180, y * 0.05 - 90, (x + 1) * 0.05 - 180, (y + 1) * 0.05 - 90)
     assert {line[2] for line in after if line[:2] == (x, y)} == {r.line for r in map_extract(new, box).collect()}
+
+
+def test_many_small_tiles_share_files(spark, edge):
+    out = tempfile.mkdtemp(prefix="tiles-")
+    places = spark.range(2000).select((F.col("id") + 1000).alias("id"), (F.col("id") * 600000 - 600000000).cast("int").alias("longitude"))
+    first = edge.nodes.where("id = 1").drop("id", "longitude")
+    nodes = edge.nodes.unionByName(places.crossJoin(first))
+    written = {(r.cx, r.cy) for r in tiles.refresh_tiles(edge.replace(current_nodes=nodes), out, "2000-01-01 00:00:00").collect()}
+    stored = tiles.read_tiles(spark, out)
+    assert {(r.cx, r.cy) for r in stored.select("cx", "cy").distinct().collect()} == written
+    assert len(written) > 2000 and len(stored.inputFiles()) < 100
