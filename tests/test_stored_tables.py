@@ -10,7 +10,7 @@ from mapextract import jobs
 from mapextract.functions.geo import SAMPLE_BOX, in_box
 from mapextract.operators.entities import assemble_ways
 from mapextract.operators.tile_ranges import in_tile_ranges
-from mapextract.plans import storage
+from mapextract.plans import size_sketches, storage
 from mapextract.schema import API_CALLS_DDL
 from mapextract.sources.tables import scan_tables
 from mapextract.sources.versions import latest_version, next_version, versions
@@ -129,6 +129,31 @@ def test_estimated_sizes_are_close(spark, sf001, sf0001):
     assert sum(close) >= 0.95 * len(close)
 
 
+def _most_rows(plan):
+    """The most rows that any step of a plan gave."""
+    rows = plan.metrics().get("numOutputRows")
+    below = [_most_rows(plan.children().apply(i)) for i in range(plan.children().size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
+def test_estimating_sizes_pairs_no_node_with_a_box(spark, edge, monkeypatch):
+    # Made up: 300 nodes about the southern edge of 300 boxes, half of them inside.
+    nodes = [(1000 + i, 500000000 + 2000 * i, 105000000, 10, True) for i in range(300)]
+    calls = [(i, "map", None, 10.0, 50.03 + i * 1e-7, 11.0, 51.0, TS, TS, "made up", 200, 5) for i in range(300)]
+    columns = "id BIGINT, latitude INT, longitude INT, changeset_id BIGINT, visible BOOLEAN"
+    tables = edge.replace(current_nodes=spark.createDataFrame(nodes, columns))
+    monkeypatch.setattr(size_sketches, "store_and_reread", lambda df: df)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = size_sketches.estimate_sizes(tables, spark.createDataFrame(calls, API_CALLS_DDL))
+        plan = sizes._jdf.queryExecution().executedPlan()
+        rows = [r.est_objects for r in sizes.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(rows) == 300 and all(130 <= n <= 170 for n in rows)
+    assert _most_rows(plan) < 10 * 300
+
+
 def test_batch_writes_each_document_under_its_call(spark, edge, tmp_path):
     tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
     for name, df in edge.items():
